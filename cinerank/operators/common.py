@@ -19,3 +19,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     join strategy to Spark (sort-merge or a shuffled plan), so a side that outgrows
     its bound never overwhelms executor memory."""
     return F.broadcast(df) if fits_rows(df, max_rows) else df
+
+
+def ship_by_value(module_name: str) -> None:
+    """Pickle the functions of ``module_name`` by value when Spark ships them to Python workers.
+
+    Pandas UDF bodies then travel with the task, so executors need no installed copy
+    of this package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

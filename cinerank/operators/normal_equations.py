@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinerank.operators.common import ship_by_value
+
 
 def _solver(rank: int, lam: float):
     iu = np.triu_indices(rank)
@@ -76,3 +78,6 @@ def als_from_start(
         users = solve_side(ratings, movies, "user_id", "movie_id", rank, lam).checkpoint()
         movies = solve_side(ratings, users, "movie_id", "user_id", rank, lam).checkpoint()
     return users, movies
+
+
+ship_by_value(__name__)

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cinerank.operators.common import ship_by_value
+
 TOP_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("movie_id", T.LongType()),
@@ -184,3 +186,6 @@ def unrated_pairs(
         .cogroup(m.select("ub", "mb", "movie_id").groupBy("ub", "mb"))
         .applyInPandas(lambda a, b: _unrated_block(a, b), schema=PAIR_SCHEMA)
     )
+
+
+ship_by_value(__name__)
