@@ -172,3 +172,22 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.score_pairs(pairs, A.user_factors(model), A.movie_factors(model)).select(
         "request_id", "user_id", "movie_id", "prediction"
     )
+
+
+# Reference SQL (DuckDB dialect) for the deterministic splits.
+
+_CLEAN_SQL = """(SELECT * FROM movie_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL
+  AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5)"""
+
+_BUCKET_SQL = "(('0x' || substr(md5(concat_ws(':', '0', user_id, movie_id)), 1, 8))::BIGINT % 10000)"
+
+SPLIT_THREE_WAY_SQL = f"""
+SELECT user_id, movie_id, rating, rated_at,
+  CASE WHEN {_BUCKET_SQL} < 6000 THEN 'train' WHEN {_BUCKET_SQL} < 8000 THEN 'validation' ELSE 'test' END AS part
+FROM {_CLEAN_SQL}
+"""
+
+SPLIT_HOLDOUT_SQL = f"""
+SELECT user_id, movie_id, rating, rated_at, CASE WHEN {_BUCKET_SQL} < 7000 THEN 'train' ELSE 'test' END AS part
+FROM {_CLEAN_SQL}
+"""

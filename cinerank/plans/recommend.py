@@ -166,3 +166,21 @@ def build_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
         [row], "best_rank int, validation_rmse double, holdout_rmse double, n_ratings bigint, "
                "n_rejected bigint, n_supported bigint"
     )
+
+
+# Reference SQL (DuckDB dialect) for the candidate pairs of questionnaire users.
+
+def _unrated_candidates_sql() -> str:
+    from cinerank.plans.feed import CLEAN_FEED_SQL, PROFILE_RATINGS_SQL, SUPPORTED_MOVIES_SQL
+
+    return f"""
+WITH p AS ({PROFILE_RATINGS_SQL}),
+u AS (SELECT DISTINCT user_id FROM p),
+s AS (SELECT movie_id FROM ({SUPPORTED_MOVIES_SQL})),
+r AS (SELECT user_id, movie_id FROM p UNION SELECT user_id, movie_id FROM ({CLEAN_FEED_SQL}))
+SELECT u.user_id, s.movie_id FROM u, s
+WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = u.user_id AND r.movie_id = s.movie_id)
+"""
+
+
+UNRATED_CANDIDATES_SQL = _unrated_candidates_sql()
