@@ -32,12 +32,15 @@ def split_random(ratings: DataFrame, weights=THREE_WAY, seed: int = 0) -> DataFr
     """Add ``part`` chosen independently per row with the weights' probabilities.
 
     Uses Spark's seeded ``rand``; membership may change with partitioning, but every
-    row appears exactly once.
+    row appears exactly once. The draw is made once per row, in its own column, and
+    every branch compares that one value: a ``rand`` repeated inside a CASE would be
+    evaluated only for the rows reaching its branch, shifting its random stream.
     """
     total = sum(w for _, w in weights)
-    u = F.rand(seed)
+    u = F.col("_draw")
     expr, acc = None, 0.0
     for name, w in weights[:-1]:
         acc += w / total
         expr = F.when(u < acc, F.lit(name)) if expr is None else expr.when(u < acc, F.lit(name))
-    return ratings.withColumn("part", expr.otherwise(F.lit(weights[-1][0])))
+    drawn = ratings.withColumn("_draw", F.rand(seed))
+    return drawn.withColumn("part", expr.otherwise(F.lit(weights[-1][0]))).drop("_draw")

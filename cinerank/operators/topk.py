@@ -49,7 +49,10 @@ def _block_inputs(users: DataFrame, movies: DataFrame, rated: DataFrame | None,
                   users_per_block: int, movies_per_block: int):
     n_users = users.count()
     n_movies = movies.count()
-    n_ub = max(1, math.ceil(n_users / users_per_block))
+    # Several user blocks per core, so even small inputs keep every core busy and
+    # uneven blocks even out.
+    min_blocks = 4 * users.sparkSession.sparkContext.defaultParallelism
+    n_ub = max(1, min(n_users, max(math.ceil(n_users / users_per_block), min_blocks)))
     n_mb = max(1, math.ceil(n_movies / movies_per_block))
     u = users.select("user_id", F.col("features").alias("uf")).withColumn("ub", _block("user_id", n_ub))
     u = u.withColumn("mb", F.explode(F.sequence(F.lit(0), F.lit(n_mb - 1))))
@@ -67,38 +70,61 @@ def _block_inputs(users: DataFrame, movies: DataFrame, rated: DataFrame | None,
     return u, m, n_ub, n_mb
 
 
+def _co_partition(u: DataFrame, m: DataFrame, n_groups: int) -> tuple[DataFrame, DataFrame]:
+    # Both sides are hash-partitioned the same way on the block keys with an explicit
+    # partition count: the cogroup then needs no further shuffle, and adaptive
+    # execution keeps the count instead of merging these byte-small but compute-heavy
+    # partitions into a few tasks.
+    return u.repartition(n_groups, "ub", "mb"), m.repartition(n_groups, "ub", "mb")
+
+
 def _matrix(values) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in values]) if len(values) else np.zeros((0, 0))
 
 
 def _mask_rated(scores: np.ndarray, ids: np.ndarray, rated_lists) -> None:
-    for i, rated in enumerate(rated_lists):
-        if rated is None or len(rated) == 0:
-            continue
-        r = np.asarray(rated, dtype=np.int64)
-        idx = np.searchsorted(ids, r)
-        idx = idx[idx < len(ids)]
-        hit = idx[np.isin(ids[idx], r)]
-        scores[i, hit] = -np.inf
+    """Set the scores of each row's rated movies to -inf (``ids`` is sorted)."""
+    lists = [np.asarray(r, dtype=np.int64) if r is not None else np.zeros(0, dtype=np.int64) for r in rated_lists]
+    lens = np.array([len(r) for r in lists])
+    if len(lists) == 0 or lens.sum() == 0:
+        return
+    rows = np.repeat(np.arange(len(lists)), lens)
+    vals = np.concatenate(lists)
+    idx = np.searchsorted(ids, vals)
+    inside = idx < len(ids)
+    rows, idx, vals = rows[inside], idx[inside], vals[inside]
+    hit = ids[idx] == vals
+    scores[rows[hit], idx[hit]] = -np.inf
 
 
 def _top_rows(scores: np.ndarray, ids: np.ndarray, k: int):
-    """Per row, the indices of the k best finite scores, ties by smaller id."""
-    n = scores.shape[1]
+    """Per row, the indices of the k best finite scores, ties by smaller id.
+
+    Rows whose k-th best score is not tied with a score outside the k candidates
+    (the usual case) are ordered in one vectorised sort; the others are resolved
+    one by one over every score at or above the k-th.
+    """
+    rows, n = scores.shape
     kk = min(k, n)
-    if kk == 0:
-        return [np.zeros(0, dtype=np.int64)] * scores.shape[0]
+    if kk == 0 or rows == 0:
+        return [np.zeros(0, dtype=np.int64)] * rows
     if kk < n:
         part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-        thr = np.take_along_axis(scores, part, axis=1).min(axis=1)
     else:
-        thr = scores.min(axis=1)
+        part = np.tile(np.arange(n), (rows, 1))
+    part_scores = np.take_along_axis(scores, part, axis=1)
+    thr = part_scores.min(axis=1)
+    simple = np.isfinite(thr) & ((scores >= thr[:, None]).sum(axis=1) == kk)
+    order = np.lexsort((ids[part], -part_scores), axis=1)
+    ranked = np.take_along_axis(part, order, axis=1)
     out = []
-    for i in range(scores.shape[0]):
+    for i in range(rows):
+        if simple[i]:
+            out.append(ranked[i])
+            continue
         row = scores[i]
         cand = np.flatnonzero((row >= thr[i]) & np.isfinite(row))
-        order = np.lexsort((ids[cand], -row[cand]))[:kk]
-        out.append(cand[order])
+        out.append(cand[np.lexsort((ids[cand], -row[cand]))[:kk]])
     return out
 
 
@@ -145,6 +171,7 @@ def top_k_per_user(
     ``k`` candidates gets fewer rows.
     """
     u, m, n_ub, n_mb = _block_inputs(users, movies, rated, users_per_block, movies_per_block)
+    u, m = _co_partition(u, m, n_ub * n_mb)
     top = (
         u.groupBy("ub", "mb")
         .cogroup(m.groupBy("ub", "mb"))
@@ -178,12 +205,13 @@ def unrated_pairs(
     with the same partitioning as ``top_k_per_user``, never as one cross product.
     """
     zero = F.array().cast("array<float>")
-    u, m, _, _ = _block_inputs(users.select("user_id", zero.alias("features")),
+    u, m, n_ub, n_mb = _block_inputs(users.select("user_id", zero.alias("features")),
                                movies.select("movie_id", zero.alias("features")),
                                rated, users_per_block, movies_per_block)
+    u, m = _co_partition(u.select("ub", "mb", "user_id", "rated"), m.select("ub", "mb", "movie_id"), n_ub * n_mb)
     return (
-        u.select("ub", "mb", "user_id", "rated").groupBy("ub", "mb")
-        .cogroup(m.select("ub", "mb", "movie_id").groupBy("ub", "mb"))
+        u.groupBy("ub", "mb")
+        .cogroup(m.groupBy("ub", "mb"))
         .applyInPandas(lambda a, b: _unrated_block(a, b), schema=PAIR_SCHEMA)
     )
 

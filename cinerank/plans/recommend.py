@@ -45,7 +45,9 @@ def ranked_lists(users: DataFrame, movies: DataFrame, supported: DataFrame, rate
     ``rated`` pairs are excluded for their user (None keeps them). Title and count
     come from ``supported``.
     """
-    info = supported.select("movie_id", "title", "n_ratings")
+    # The supported table is small (bounded by the catalog) and used three times, so it
+    # is checkpointed once instead of being recomputed from the ratings each time.
+    info = supported.select("movie_id", "title", "n_ratings").checkpoint()
     candidates = movies.join(info.select("movie_id"), "movie_id", "left_semi")
     if rated is not None:
         rated = rated.select("user_id", "movie_id").join(info.select("movie_id"), "movie_id", "left_semi")
