@@ -55,6 +55,11 @@ def ranked_lists(users: DataFrame, movies: DataFrame, supported: DataFrame, rate
     return top.join(info, "movie_id", "inner").select(*[f.name for f in LIST_SCHEMA.fields])
 
 
+def short_lists(lists: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` entries of each list, the part shown on screen."""
+    return lists.where(F.col("position") <= n)
+
+
 def demo_profile_rows(spark: SparkSession, stars: dict[int, float] = DEMO_STARS, user_id: int = DEMO_USER,
                       scale: float = 0.5) -> DataFrame:
     rows = [(user_id, int(m), float(s) * scale) for m, s in stars.items()]

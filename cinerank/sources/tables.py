@@ -80,3 +80,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Register every table found in ``data_dir`` as a temporary view for SQL users."""
+    from pyspark.sql.utils import AnalysisException
+
+    names = []
+    for name in SCHEMAS:
+        try:
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+            names.append(name)
+        except AnalysisException:
+            continue
+    return names
