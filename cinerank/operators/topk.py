@@ -13,6 +13,11 @@ Block sizes bound every task's memory: ``users_per_block`` user vectors and
 set is reduced to distinct movies first, so it is bounded by the catalog even for a
 user who holds a large share of all ratings.
 
+When the candidate movies number at most ``max_broadcast_movies`` (a catalog does
+not grow with users), their vectors are instead broadcast once to every executor
+(a few MB even for 100,000 movies) and users are scored partition by partition in
+``mapInPandas``, with no replication through the shuffle.
+
 Ties are broken by the smaller movie id, so results are a total order.
 """
 
@@ -26,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.operators.common import ship_by_value
+from cinerank.operators.common import fits_rows, ship_by_value
 
 TOP_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -35,6 +40,8 @@ TOP_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
 ])
 
+SCORE_CELLS = 8_000_000
+
 PAIR_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
     T.StructField("movie_id", T.LongType()),
@@ -136,9 +143,11 @@ def _top_k_block(k: int, chunk: int):
         movies = movies.sort_values("movie_id", kind="stable")
         ids = movies["movie_id"].to_numpy(dtype=np.int64)
         mat = _matrix(movies["mf"].to_numpy())
+        # At most SCORE_CELLS scores (8 bytes each) are held at once, whatever the catalog size.
+        step = max(1, min(chunk, SCORE_CELLS // max(1, len(ids))))
         out_u, out_m, out_p, out_pos = [], [], [], []
-        for start in range(0, len(users), chunk):
-            part = users.iloc[start:start + chunk]
+        for start in range(0, len(users), step):
+            part = users.iloc[start:start + step]
             scores = _matrix(part["uf"].to_numpy()) @ mat.T
             _mask_rated(scores, ids, part["rated"].to_numpy())
             for uid, row, sel in zip(part["user_id"].to_numpy(), scores, _top_rows(scores, ids, k)):
@@ -154,6 +163,39 @@ def _top_k_block(k: int, chunk: int):
     return run
 
 
+def _rated_lists(rated: DataFrame) -> DataFrame:
+    return rated.select("user_id", "movie_id").distinct().groupBy("user_id").agg(
+        F.collect_list("movie_id").alias("rated")
+    )
+
+
+def _top_k_broadcast(users: DataFrame, movies: DataFrame, rated: DataFrame | None, k: int, chunk: int,
+                     users_per_task: int) -> DataFrame:
+    spark = users.sparkSession
+    pdf = movies.select("movie_id", "features").toPandas().sort_values("movie_id", kind="stable")
+    table = spark.sparkContext.broadcast(
+        (pdf["movie_id"].to_numpy(dtype=np.int64), _matrix(pdf["features"].to_numpy()))
+    )
+    n_users = users.count()
+    n_parts = max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_users / users_per_task), 1)
+    u = users.select("user_id", F.col("features").alias("uf")).repartition(n_parts, "user_id")
+    if rated is not None:
+        u = u.join(_rated_lists(rated).repartition(n_parts, "user_id"), "user_id", "left")
+    else:
+        u = u.withColumn("rated", F.lit(None).cast("array<bigint>"))
+    score = _top_k_block(k, chunk)
+
+    def run(batches):
+        ids, mat = table.value
+        movies_pdf = pd.DataFrame({"movie_id": ids, "mf": list(mat)})
+        for part in batches:
+            yield score(part, movies_pdf)
+
+    return u.select("user_id", "uf", "rated").mapInPandas(run, schema=TOP_SCHEMA).select(
+        "user_id", "position", "movie_id", "prediction"
+    )
+
+
 def top_k_per_user(
     users: DataFrame,
     movies: DataFrame,
@@ -162,6 +204,7 @@ def top_k_per_user(
     users_per_block: int = 20_000,
     movies_per_block: int = 20_000,
     chunk: int = 256,
+    max_broadcast_movies: int = 200_000,
 ) -> DataFrame:
     """The ``k`` highest-scoring movies per user: ``user_id, position, movie_id, prediction``.
 
@@ -170,6 +213,8 @@ def top_k_per_user(
     excluded for their user; pass None to keep rated movies. A user with fewer than
     ``k`` candidates gets fewer rows.
     """
+    if max_broadcast_movies and fits_rows(movies, max_broadcast_movies):
+        return _top_k_broadcast(users, movies, rated, k, chunk, users_per_block)
     u, m, n_ub, n_mb = _block_inputs(users, movies, rated, users_per_block, movies_per_block)
     u, m = _co_partition(u, m, n_ub * n_mb)
     top = (

@@ -46,7 +46,7 @@ def _brute_top_k(U, uids, M, mids, rated, k):
     return out
 
 
-@pytest.mark.parametrize("blocks", [(10_000, 10_000), (7, 11)])
+@pytest.mark.parametrize("blocks", [(10_000, 10_000, 0), (7, 11, 0), (7, 11, 1000)])
 def test_top_k_equals_brute_force_with_ties(spark, blocks):
     rng = np.random.default_rng(3)
     n_users, n_movies, rank, k = 60, 90, 3, 7
@@ -60,7 +60,8 @@ def test_top_k_equals_brute_force_with_ties(spark, blocks):
     users = spark.createDataFrame([(int(u), [float(x) for x in v]) for u, v in zip(uids, U)], "user_id bigint, features array<double>")
     movies = spark.createDataFrame([(int(m), [float(x) for x in v]) for m, v in zip(mids, M)], "movie_id bigint, features array<double>")
     rated_df = spark.createDataFrame(sorted(rated) + sorted(rated)[:20], "user_id bigint, movie_id bigint")
-    top = top_k_per_user(users, movies, rated_df, k, users_per_block=blocks[0], movies_per_block=blocks[1], chunk=16)
+    top = top_k_per_user(users, movies, rated_df, k, users_per_block=blocks[0], movies_per_block=blocks[1], chunk=16,
+                         max_broadcast_movies=blocks[2])
     rows = top.collect()
     got = {}
     for r in sorted(rows, key=lambda r: (r["user_id"], r["position"])):
