@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,6 +25,18 @@ class AlsParams:
     # rather than derived from the input's partitioning. Raise them with the data.
     blocks: int = 8
     checkpoint_interval: int = 5
+    # "spark_ml" uses Spark ML's ALS; "aggregate" builds the normal equations with
+    # grouped aggregations, which spreads a movie holding a large share of the ratings
+    # over all tasks (see cinerank.operators.normal_equations).
+    solver: str = "spark_ml"
+
+
+@dataclass(frozen=True)
+class Factors:
+    """A fitted model as two tables: ``users`` (user_id, features) and ``movies`` (movie_id, features)."""
+
+    users: DataFrame
+    movies: DataFrame
 
 
 def fit_als(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
@@ -73,3 +85,42 @@ def save_model(model: ALSModel, path: str) -> None:
 
 def load_model(path: str) -> ALSModel:
     return ALSModel.load(path)
+
+
+def _as_float(df: DataFrame, key: str) -> DataFrame:
+    return df.select(key, F.col("features").cast("array<float>").alias("features"))
+
+
+def fit(ratings: DataFrame, params: AlsParams = AlsParams()) -> Factors:
+    """Fit a model with the configured solver and return its factor tables."""
+    if params.solver == "aggregate":
+        from cinerank.operators.normal_equations import fit_by_aggregation
+
+        users, movies = fit_by_aggregation(
+            ratings.select("user_id", "movie_id", "rating"), params.rank, params.reg, params.max_iter, params.seed
+        )
+        return Factors(_as_float(users, "user_id"), _as_float(movies, "movie_id"))
+    if params.solver != "spark_ml":
+        raise ValueError(f"unknown solver {params.solver!r}")
+    model = fit_als(ratings, params)
+    return Factors(user_factors(model), movie_factors(model))
+
+
+def factors_table(factors: Factors) -> DataFrame:
+    """Factor tables as one table of ``side`` ('user' or 'movie'), ``id`` and ``features``."""
+    users = factors.users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), "features")
+    movies = factors.movies.select(F.lit("movie").alias("side"), F.col("movie_id").alias("id"), "features")
+    return users.unionByName(movies)
+
+
+def save_factors(factors: Factors, path: str) -> None:
+    """Save a model as Parquet factor tables; the ``_SUCCESS`` of ``movies`` marks it complete."""
+    factors.users.write.mode("overwrite").parquet(f"{path}/users")
+    factors.movies.write.mode("overwrite").parquet(f"{path}/movies")
+
+
+def load_factors(spark: SparkSession, path: str) -> Factors:
+    return Factors(
+        spark.read.schema("user_id bigint, features array<float>").parquet(f"{path}/users"),
+        spark.read.schema("movie_id bigint, features array<float>").parquet(f"{path}/movies"),
+    )

@@ -8,8 +8,11 @@ them map-side and a movie with a large share of all ratings costs one partial ro
 task. Each small system (rank x rank) is then solved in an Arrow-batched pandas UDF,
 many keys per call.
 
-This exists to run ALS from given starting vectors, which Spark ML's ALS does not
-accept; ordinary training uses ``cinerank.operators.als``.
+This runs ALS from given starting vectors, which Spark ML's ALS does not accept,
+and is also a training path for heavily skewed ratings: Spark ML's ALS solves each
+movie inside one task of its item block, so a movie holding a large share of all
+ratings serialises there, while these aggregations split it across all tasks.
+Ordinary training uses ``cinerank.operators.als``.
 """
 
 from __future__ import annotations
@@ -61,6 +64,36 @@ def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank:
     return sums.select(key, solve("gram", "rhs", "n").alias("features"))
 
 
+def seeded_vectors(ids: DataFrame, key: str, rank: int, seed: int) -> DataFrame:
+    """Deterministic start vectors: entries uniform in [0, 1) from a hash of (seed, id, j), scaled
+    to unit length, so a fit does not depend on partitioning."""
+    raw = [
+        (F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.lit(j)), F.lit(1 << 30)).cast("double") / float(1 << 30))
+        for j in range(rank)
+    ]
+    vec = F.array(*raw)
+    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, v: acc + v * v))
+    return ids.select(key).distinct().select(key, F.transform(vec, lambda v: v / norm).alias("features"))
+
+
+def fit_by_aggregation(
+    ratings: DataFrame, rank: int = 4, lam: float = 0.1, iterations: int = 10, seed: int = 5,
+) -> tuple[DataFrame, DataFrame]:
+    """Train ALS with grouped aggregations from seeded user vectors.
+
+    Each iteration solves all movie vectors against the current user vectors, then all
+    user vectors against the new movie vectors, so the returned user vectors solve
+    their normal equations against the returned movie vectors exactly.
+    Returns ``(users, movies)`` as ``user_id, features`` and ``movie_id, features``.
+    """
+    users = seeded_vectors(ratings, "user_id", rank, seed).checkpoint()
+    movies = None
+    for _ in range(iterations):
+        movies = solve_side(ratings, users, "movie_id", "user_id", rank, lam).checkpoint()
+        users = solve_side(ratings, movies, "user_id", "movie_id", rank, lam).checkpoint()
+    return users, movies
+
+
 def als_from_start(
     ratings: DataFrame, movie_start: DataFrame, rank: int, lam: float = 0.1, iterations: int = 10,
 ) -> tuple[DataFrame, DataFrame]:

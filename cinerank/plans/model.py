@@ -18,6 +18,7 @@ from cinerank.operators import scoring as S
 from cinerank.operators.splits import HOLDOUT, THREE_WAY, split_by_hash, split_random
 from cinerank.plans.feed import load_clean, load_profile_ratings
 from cinerank.session import run_folder, store_folder
+from cinerank.sources.publish import mark_complete, newest_version, next_version
 from cinerank.sources.tables import read_table
 
 RANKS = (4, 8, 12)
@@ -47,12 +48,27 @@ def split_random_three_way(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return split_random(load_clean(spark, data_dir), THREE_WAY, seed)
 
 
-def als_train(spark: SparkSession, data_dir: str, rank: int = 4) -> DataFrame:
+def save_version(factors: A.Factors, root: str) -> int:
+    """Save a model as a new version under ``root``; readers only see it once complete."""
+    spark = factors.users.sparkSession
+    version = next_version(spark, root)
+    A.save_factors(factors, f"{root}/version={version}")
+    mark_complete(spark, root, version)
+    return version
+
+
+def load_version(spark: SparkSession, root: str) -> A.Factors | None:
+    """The newest complete model under ``root``, or None."""
+    version = newest_version(spark, root)
+    return None if version is None else A.load_factors(spark, f"{root}/version={version}")
+
+
+def als_train(spark: SparkSession, data_dir: str, rank: int = 4, solver: str = "spark_ml") -> DataFrame:
     """Fit ALS on the clean ratings, save the model, and return its factor table."""
-    model = A.fit_als(load_clean(spark, data_dir), A.AlsParams(rank=rank))
-    path = f"{run_folder(spark, 'als_train')}/model"
-    A.save_model(model, path)
-    return A.factor_table(A.load_model(path))
+    factors = A.fit(load_clean(spark, data_dir), A.AlsParams(rank=rank, solver=solver))
+    root = f"{run_folder(spark, 'als_train')}/model"
+    save_version(factors, root)
+    return A.factors_table(load_version(spark, root))
 
 
 def _train_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -65,8 +81,8 @@ def _train_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 def predict_pairs(spark: SparkSession, data_dir: str, rank: int = 4) -> DataFrame:
     """Validation ratings scored by a model fit on the training part; unseen ids dropped."""
     train, validation = _train_validation(spark, data_dir)
-    model = A.fit_als(train, A.AlsParams(rank=rank))
-    return S.score_pairs(validation, A.user_factors(model), A.movie_factors(model)).select(
+    factors = A.fit(train, A.AlsParams(rank=rank))
+    return S.score_pairs(validation, factors.users, factors.movies).select(
         "user_id", "movie_id", "rating", "prediction"
     )
 
@@ -87,8 +103,8 @@ def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS) -> DataFrame
     validation = validation.persist()
     results = []
     for rank in ranks:
-        model = A.fit_als(train, A.AlsParams(rank=rank))
-        m = S.evaluate(validation, A.user_factors(model), A.movie_factors(model)).first()
+        factors = A.fit(train, A.AlsParams(rank=rank))
+        m = S.evaluate(validation, factors.users, factors.movies).first()
         results.append((rank, int(m["n_scored"]), int(m["n_dropped"]), m["rmse"]))
     train.unpersist()
     validation.unpersist()
@@ -122,8 +138,8 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = split_holdout(spark, data_dir)
     train = parts.where(F.col("part") == "train").select("user_id", "movie_id", "rating")
     test = parts.where(F.col("part") == "test").select("user_id", "movie_id", "rating")
-    model = A.fit_als(train, A.AlsParams(rank=rank))
-    m = S.evaluate(test, A.user_factors(model), A.movie_factors(model))
+    factors = A.fit(train, A.AlsParams(rank=rank))
+    m = S.evaluate(test, factors.users, factors.movies)
     return m.select(F.lit(rank).cast("int").alias("rank"), "n_scored", "n_dropped", "rmse")
 
 
@@ -131,33 +147,29 @@ def serving_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ratings_with_profiles(load_clean(spark, data_dir), load_profile_ratings(spark, data_dir))
 
 
-def fit_serving_model(spark: SparkSession, data_dir: str) -> str:
-    """Refit on clean ratings plus questionnaire ratings with the tuned rank; returns the saved path."""
-    model = A.fit_als(serving_input(spark, data_dir), A.AlsParams(rank=best_rank(spark, data_dir)))
-    path = store_folder(spark, data_dir, "serving_model")
-    A.save_model(model, path)
-    return path
+def fit_serving_model(spark: SparkSession, data_dir: str) -> A.Factors:
+    """Refit on clean ratings plus questionnaire ratings with the tuned rank and save it as a new version."""
+    factors = A.fit(serving_input(spark, data_dir), A.AlsParams(rank=best_rank(spark, data_dir)))
+    root = store_folder(spark, data_dir, "serving_model")
+    save_version(factors, root)
+    return load_version(spark, root)
 
 
-def serving_model(spark: SparkSession, data_dir: str):
-    """The saved serving model, fitted first if none is saved."""
-    path = store_folder(spark, data_dir, "serving_model")
-    try:
-        return A.load_model(path)
-    except Exception:
-        return A.load_model(fit_serving_model(spark, data_dir))
+def serving_model(spark: SparkSession, data_dir: str) -> A.Factors:
+    """The newest saved serving model, fitted first if none is saved."""
+    return load_version(spark, store_folder(spark, data_dir, "serving_model")) or fit_serving_model(spark, data_dir)
 
 
 def retrain_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the serving model from scratch and return its factor table."""
-    return A.factor_table(A.load_model(fit_serving_model(spark, data_dir)))
+    return A.factors_table(fit_serving_model(spark, data_dir))
 
 
 def predict_rating_for_movie(spark: SparkSession, data_dir: str, user_id: int = 0, movie_id: int = 8) -> DataFrame:
     """The serving model's prediction for one user and movie, or no row if either is unknown."""
     model = serving_model(spark, data_dir)
     pair = spark.createDataFrame([(user_id, movie_id)], "user_id bigint, movie_id bigint")
-    return S.score_pairs(pair, A.user_factors(model), A.movie_factors(model)).select(
+    return S.score_pairs(pair, model.users, model.movies).select(
         "user_id", "movie_id", "prediction"
     )
 
@@ -169,7 +181,7 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = requests.select("request_id", "user_id", id_from_text(F.col("arg")).alias("movie_id")).where(
         F.col("movie_id").isNotNull()
     )
-    return S.score_pairs(pairs, A.user_factors(model), A.movie_factors(model)).select(
+    return S.score_pairs(pairs, model.users, model.movies).select(
         "request_id", "user_id", "movie_id", "prediction"
     )
 

@@ -70,10 +70,10 @@ def recommend_with_profile(spark: SparkSession, data_dir: str, profile: DataFram
                            k: int = TOP_K):
     """Refit on clean ratings plus ``profile`` and rank the profile user's unrated supported movies."""
     clean = load_clean(spark, data_dir).select("user_id", "movie_id", "rating")
-    model = A.fit_als(clean.unionByName(profile), A.AlsParams(rank=rank))
+    model = A.fit(clean.unionByName(profile), A.AlsParams(rank=rank))
     user_ids = profile.select("user_id").distinct()
-    users = A.user_factors(model).join(user_ids, "user_id", "left_semi")
-    lists = ranked_lists(users, A.movie_factors(model), load_supported(spark, data_dir), profile, k)
+    users = model.users.join(user_ids, "user_id", "left_semi")
+    lists = ranked_lists(users, model.movies, load_supported(spark, data_dir), profile, k)
     return lists, model
 
 
@@ -92,7 +92,7 @@ def _serving_parts(spark: SparkSession, data_dir: str):
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 25 supported, unrated movies for every user of the serving model; published as a new version."""
     model, rated, supported = _serving_parts(spark, data_dir)
-    lists = ranked_lists(A.user_factors(model), A.movie_factors(model), supported, rated)
+    lists = ranked_lists(model.users, model.movies, supported, rated)
     root = store_folder(spark, data_dir, "recommendations")
     publish(lists, root)
     return read_published(spark, root, LIST_SCHEMA)
@@ -102,8 +102,8 @@ def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """First lists for every questionnaire user, from the serving model."""
     model, rated, supported = _serving_parts(spark, data_dir)
     new_users = load_profile_ratings(spark, data_dir).select("user_id").distinct()
-    users = A.user_factors(model).join(new_users, "user_id", "left_semi")
-    return ranked_lists(users, A.movie_factors(model), supported, rated)
+    users = model.users.join(new_users, "user_id", "left_semi")
+    return ranked_lists(users, model.movies, supported, rated)
 
 
 def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +165,7 @@ def build_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     best = next(r for r in tuning if r["is_best"])
     holdout = M.holdout_rmse(spark, data_dir).first()
     lists, model = recommend_with_profile(spark, data_dir, demo_profile_rows(spark), int(best["rank"]))
-    A.save_model(model, f"{folder}/serving_model")
+    M.save_version(model, f"{folder}/serving_model")
     publish(lists, store_folder(spark, data_dir, "demo_lists"))
     supported = R.supported_movies(stats, read_table(spark, data_dir, "movies"))
     row = (int(best["rank"]), best["rmse"], holdout["rmse"], clean.count(), rejected.count(), supported.count())

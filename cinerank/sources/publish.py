@@ -36,19 +36,29 @@ def newest_version(spark: SparkSession, root: str) -> int | None:
     return None if row is None or row["v"] is None else int(row["v"])
 
 
+def next_version(spark: SparkSession, root: str) -> int:
+    """A new version number, greater than every complete version under ``root``."""
+    latest = newest_version(spark, root)
+    return max(time.time_ns() // 1000, (latest or 0) + 1)
+
+
+def mark_complete(spark: SparkSession, root: str, version: int) -> None:
+    """Record ``version`` as complete; call only after all of its files are written."""
+    marker = spark.range(1).select(
+        F.lit(version).cast("bigint").alias("version"), F.current_timestamp().alias("published_at")
+    )
+    marker.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+
+
 def publish(df: DataFrame, root: str, sort_keys: tuple[str, ...] = ("user_id", "position"),
             partitions: int | None = None) -> int:
     """Write ``df`` as a new version under ``root`` and return its number."""
     spark = df.sparkSession
-    latest = newest_version(spark, root)
-    version = max(time.time_ns() // 1000, (latest or 0) + 1)
+    version = next_version(spark, root)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df.repartitionByRange(n, *[F.col(k) for k in sort_keys[:1]]).sortWithinPartitions(*sort_keys)
     out.write.parquet(f"{root}/version={version}")
-    marker = spark.range(1).select(
-        F.lit(version).cast("bigint").alias("version"), F.current_timestamp().alias("published_at")
-    )
-    marker.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    mark_complete(spark, root, version)
     return version
 
 

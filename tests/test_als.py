@@ -118,3 +118,21 @@ def test_factor_scoring_agrees_with_model_transform(planted_split):
     joined = ours.join(theirs.dropDuplicates(["user_id", "movie_id"]), ["user_id", "movie_id"]).collect()
     assert len(joined) > 0
     assert max(abs(r["prediction"] - r["p_ml"]) for r in joined) < 1e-4
+
+
+def test_aggregation_training_obeys_the_law_and_learns(planted_split):
+    train, validation = planted_split
+    users, movies = NE.fit_by_aggregation(train, rank=4, iterations=6)
+    m_vecs = {r["movie_id"]: np.array(r["features"]) for r in movies.collect()}
+    u_vecs = {r["user_id"]: np.array(r["features"]) for r in users.collect()}
+    rows = [tuple(r) for r in train.collect()]
+    by_user = {}
+    for u, m, r in rows:
+        by_user.setdefault(u, []).append((m, r))
+    for u in list(by_user)[:40]:
+        Y = np.array([m_vecs[m] for m, _ in by_user[u]])
+        b = sum(r * m_vecs[m] for m, r in by_user[u])
+        lhs = (Y.T @ Y + 0.1 * len(by_user[u]) * np.eye(4)) @ u_vecs[u]
+        assert np.linalg.norm(lhs - b) <= 1e-6 * np.linalg.norm(b)
+    rmse = S.evaluate(validation, users, movies).first()["rmse"]
+    assert rmse < 0.35
