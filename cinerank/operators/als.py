@@ -80,7 +80,7 @@ def movie_factors(model: ALSModel) -> DataFrame:
 
 
 def save_model(model: ALSModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> ALSModel:
@@ -114,9 +114,9 @@ def factors_table(factors: Factors) -> DataFrame:
 
 
 def save_factors(factors: Factors, path: str) -> None:
-    """Save a model as Parquet factor tables; the ``_SUCCESS`` of ``movies`` marks it complete."""
-    factors.users.write.mode("overwrite").parquet(f"{path}/users")
-    factors.movies.write.mode("overwrite").parquet(f"{path}/movies")
+    """Save a model as Parquet factor tables in a new folder ``path``."""
+    factors.users.write.parquet(f"{path}/users")
+    factors.movies.write.parquet(f"{path}/movies")
 
 
 def load_factors(spark: SparkSession, path: str) -> Factors:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from cinerank.functions.parse import id_from_text
 from cinerank.operators import als as A
@@ -18,7 +17,7 @@ from cinerank.operators import scoring as S
 from cinerank.operators.splits import HOLDOUT, THREE_WAY, split_by_hash, split_random
 from cinerank.plans.feed import load_clean, load_profile_ratings
 from cinerank.session import run_folder, store_folder
-from cinerank.sources.publish import mark_complete, newest_version, next_version
+from cinerank.sources.publish import mark_complete, newest_version, next_version, read_version, save_table_version
 from cinerank.sources.tables import read_table
 
 RANKS = (4, 8, 12)
@@ -116,17 +115,15 @@ def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS) -> DataFrame
 def tune_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation RMSE of ranks 4, 8 and 12, with the chosen rank marked; the result is stored."""
     table = compute_tuning(spark, data_dir)
-    table.write.mode("overwrite").parquet(store_folder(spark, data_dir, "tuning"))
+    save_table_version(table, store_folder(spark, data_dir, "tuning"))
     return table
 
 
 def best_rank(spark: SparkSession, data_dir: str) -> int:
     """The stored tuned rank, tuning first if no result is stored yet."""
-    try:
-        stored = spark.read.schema(TUNING_SCHEMA).parquet(store_folder(spark, data_dir, "tuning"))
-        row = stored.where("is_best").first()
-    except AnalysisException:
-        row = None
+    root = store_folder(spark, data_dir, "tuning")
+    version = newest_version(spark, root)
+    row = None if version is None else read_version(spark, root, version, TUNING_SCHEMA).where("is_best").first()
     if row is None:
         row = tune_rank(spark, data_dir).where("is_best").first()
     return int(row["rank"])

@@ -62,6 +62,14 @@ def publish(df: DataFrame, root: str, sort_keys: tuple[str, ...] = ("user_id", "
     return version
 
 
+def save_table_version(df: DataFrame, root: str) -> int:
+    """Write ``df`` unchanged as a new complete version under ``root``; returns its number."""
+    version = next_version(df.sparkSession, root)
+    df.write.parquet(f"{root}/version={version}")
+    mark_complete(df.sparkSession, root, version)
+    return version
+
+
 def read_version(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{root}/version={version}")
