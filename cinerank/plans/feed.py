@@ -91,7 +91,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(current, f"{run_folder(spark, 'upsert_ratings')}/current_ratings")
 
 
-# Reference SQL (DuckDB dialect) stating the same results over the tables as views.
+# SQL statements of the results (DuckDB dialect), over the tables registered as views.
 # Tests run it and compare with the jobs above.
 
 CLEAN_FEED_SQL = """

@@ -183,7 +183,7 @@ def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the deterministic splits.
+# SQL statements of the results (DuckDB dialect) for the deterministic splits.
 
 _CLEAN_SQL = """(SELECT * FROM movie_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL
   AND NOT isnan(rating) AND rating >= 0.5 AND rating <= 5)"""

@@ -175,7 +175,7 @@ def build_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the candidate pairs of questionnaire users.
+# SQL statements of the results (DuckDB dialect) for the candidate pairs of questionnaire users.
 
 def _unrated_candidates_sql() -> str:
     from cinerank.plans.feed import CLEAN_FEED_SQL, PROFILE_RATINGS_SQL, SUPPORTED_MOVIES_SQL

@@ -23,7 +23,7 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return W.top_words(word_counts(spark, data_dir), k)
 
 
-# Reference SQL (DuckDB dialect). DuckDB's lower() has no final-sigma rule and keeps
+# SQL statements of the results (DuckDB dialect). DuckDB's lower() has no final-sigma rule and keeps
 # dotted capital I as a plain i, so the SQL spells those two mappings out: a capital
 # sigma after a letter and not before one becomes a final sigma, and U+0130 becomes
 # i followed by U+0307.

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the Parquet tables and compare with a DataFrame."""
+"""Run a result-stating SQL statement in DuckDB over the Parquet tables and compare with a DataFrame."""
 
 from __future__ import annotations
 

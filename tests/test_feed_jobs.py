@@ -1,4 +1,4 @@
-"""Feed, catalog and word jobs against their reference SQL, on the sf0.01 and odd tables."""
+"""Feed, catalog and word jobs against SQL statements of their results, on the sf0.01 and odd tables."""
 
 import os
 
