@@ -112,7 +112,12 @@ def ratings_with_profiles(clean: DataFrame, profile_rows: DataFrame) -> DataFram
 
 
 def parse_events(events: DataFrame) -> DataFrame:
-    """Submitted events with typed ``movie_id_value`` and ``stars_value`` (null when invalid)."""
+    """Submitted events with typed ``movie_id_value`` and ``stars_value`` (null when invalid).
+
+    Already parsed input is passed through, so callers can parse once and reuse.
+    """
+    if "movie_id_value" in events.columns:
+        return events
     return events.withColumn("movie_id_value", id_from_text(F.col("movie_id"), " \t")).withColumn(
         "stars_value", stars_from_text(F.col("rating"))
     )
@@ -157,7 +162,7 @@ def upsert_candidates(clean: DataFrame, events: DataFrame) -> DataFrame:
     return feed.unionByName(ev)
 
 
-def _write_order(c: DataFrame | None = None) -> Column:
+def _write_order() -> Column:
     # Latest time wins (a null time is the earliest); at equal times an event beats a
     # feed row, a larger event_id beats a smaller one, and between feed rows the larger
     # rating wins.

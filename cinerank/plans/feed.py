@@ -64,10 +64,12 @@ def supported_movies(spark: SparkSession, data_dir: str, min_ratings: int = 25)
 
 def parse_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid submitted rating events on the 0.5 to 5 scale, one per event; rejects are written aside."""
-    events = read_table(spark, data_dir, "rating_events")
+    events = R.parse_events(read_table(spark, data_dir, "rating_events")).persist()
     folder = run_folder(spark, "parse_rating_events")
     R.rejected_events(events).write.parquet(f"{folder}/rejects")
-    return write_table(R.valid_events(events), f"{folder}/events")
+    out = write_table(R.valid_events(events), f"{folder}/events")
+    events.unpersist()
+    return out
 
 
 def reject_rating_events(spark: SparkSession, data_dir: str) -> DataFrame:

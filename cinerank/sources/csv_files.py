@@ -90,10 +90,12 @@ def ingest_ratings_csv(spark: SparkSession, path: str, out_dir: str) -> DataFram
     Invalid lines go to ``out_dir/rejects`` with the raw line and the reason; the
     returned table is read back from ``out_dir/ratings``.
     """
-    parsed = parse_ratings_lines(read_lines(spark, path))
+    parsed = parse_ratings_lines(read_lines(spark, path)).persist()
     parsed.where(F.col("reason").isNotNull()).select("line", "reason").write.parquet(f"{out_dir}/rejects")
     valid = parsed.where(F.col("reason").isNull()).select(*RATINGS_TABLE_SCHEMA.fieldNames())
-    return write_table(valid, f"{out_dir}/ratings")
+    out = write_table(valid, f"{out_dir}/ratings")
+    parsed.unpersist()
+    return out
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
