@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.operators.common import ship_by_value
+from cinerank.sources.tables import materialize
 
 
 def _solver(rank: int, lam: float):
@@ -86,11 +87,13 @@ def fit_by_aggregation(
     their normal equations against the returned movie vectors exactly.
     Returns ``(users, movies)`` as ``user_id, features`` and ``movie_id, features``.
     """
-    users = seeded_vectors(ratings, "user_id", rank, seed).checkpoint()
+    ratings = ratings.select("user_id", "movie_id", "rating").persist()
+    users = materialize(seeded_vectors(ratings, "user_id", rank, seed), "als-users")
     movies = None
     for _ in range(iterations):
-        movies = solve_side(ratings, users, "movie_id", "user_id", rank, lam).checkpoint()
-        users = solve_side(ratings, movies, "user_id", "movie_id", rank, lam).checkpoint()
+        movies = materialize(solve_side(ratings, users, "movie_id", "user_id", rank, lam), "als-movies")
+        users = materialize(solve_side(ratings, movies, "user_id", "movie_id", rank, lam), "als-users")
+    ratings.unpersist()
     return users, movies
 
 
@@ -100,16 +103,18 @@ def als_from_start(
     """Run ALS iterations from given movie vectors (``movie_id, features``).
 
     Each iteration solves all user vectors against the current movie vectors, then all
-    movie vectors against the new user vectors. Both sides are checkpointed each
-    iteration (reliable checkpoints in the session's checkpoint folder), so the plan
-    stays short and a lost executor replays at most one iteration.
+    movie vectors against the new user vectors. Each half step is written once to the
+    session's checkpoint folder and read back, so the plan stays short and a lost
+    executor replays at most one half step.
     Returns ``(users, movies)`` as ``user_id, features`` and ``movie_id, features``.
     """
+    ratings = ratings.select("user_id", "movie_id", "rating").persist()
     movies = movie_start
     users = None
     for _ in range(iterations):
-        users = solve_side(ratings, movies, "user_id", "movie_id", rank, lam).checkpoint()
-        movies = solve_side(ratings, users, "movie_id", "user_id", rank, lam).checkpoint()
+        users = materialize(solve_side(ratings, movies, "user_id", "movie_id", rank, lam), "als-users")
+        movies = materialize(solve_side(ratings, users, "movie_id", "user_id", rank, lam), "als-movies")
+    ratings.unpersist()
     return users, movies
 
 

@@ -20,7 +20,7 @@ from cinerank.plans import model as M
 from cinerank.plans.feed import load_clean, load_profile_ratings, load_supported
 from cinerank.session import run_folder, store_folder
 from cinerank.sources.publish import publish, read_published
-from cinerank.sources.tables import read_table, write_table
+from cinerank.sources.tables import materialize, read_table, write_table
 
 TOP_K = 25
 DEMO_USER = -1
@@ -46,8 +46,8 @@ def ranked_lists(users: DataFrame, movies: DataFrame, supported: DataFrame, rate
     come from ``supported``.
     """
     # The supported table is small (bounded by the catalog) and used three times, so it
-    # is checkpointed once instead of being recomputed from the ratings each time.
-    info = supported.select("movie_id", "title", "n_ratings").checkpoint()
+    # is written once instead of being recomputed from the ratings each time.
+    info = materialize(supported.select("movie_id", "title", "n_ratings"), "supported")
     candidates = movies.join(info.select("movie_id"), "movie_id", "left_semi")
     if rated is not None:
         rated = rated.select("user_id", "movie_id").join(info.select("movie_id"), "movie_id", "left_semi")

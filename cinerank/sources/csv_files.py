@@ -87,15 +87,25 @@ def parse_ratings_lines(lines: DataFrame) -> DataFrame:
 def ingest_ratings_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Read header-led ratings CSV files into the typed ratings table under ``out_dir``.
 
-    Invalid lines go to ``out_dir/rejects`` with the raw line and the reason; the
-    returned table is read back from ``out_dir/ratings``.
+    One pass over the files writes both outputs as partitions of ``out_dir/lines``:
+    ``status=valid`` holds the typed rows (raw line dropped) and ``status=rejected``
+    the raw line with its reason. The returned table is the valid partition read back.
     """
-    parsed = parse_ratings_lines(read_lines(spark, path)).persist()
-    parsed.where(F.col("reason").isNotNull()).select("line", "reason").write.parquet(f"{out_dir}/rejects")
-    valid = parsed.where(F.col("reason").isNull()).select(*RATINGS_TABLE_SCHEMA.fieldNames())
-    out = write_table(valid, f"{out_dir}/ratings")
-    parsed.unpersist()
-    return out
+    parsed = parse_ratings_lines(read_lines(spark, path))
+    rejected = F.col("reason").isNotNull()
+    out = parsed.select(
+        F.when(rejected, F.col("line")).alias("line"),
+        *RATINGS_TABLE_SCHEMA.fieldNames(),
+        "reason",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
+    )
+    out.write.partitionBy("status").parquet(f"{out_dir}/lines")
+    return spark.read.schema(RATINGS_TABLE_SCHEMA).parquet(f"{out_dir}/lines/status=valid")
+
+
+def read_ratings_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rejected lines of an ingest under ``out_dir``: raw ``line`` and ``reason``."""
+    return spark.read.schema("line string, reason string").parquet(f"{out_dir}/lines/status=rejected")
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -82,6 +82,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the session's checkpoint folder and read it back.
+
+    Unlike ``DataFrame.checkpoint`` on an uncached plan, which computes the plan once
+    to count it and again to save it, this computes it once.
+    """
+    from cinerank.session import run_folder
+
+    return write_table(df, f"{run_folder(df.sparkSession, name)}/data")
+
+
 def register_views(spark: SparkSession, data_dir: str) -> list[str]:
     """Register every table found in ``data_dir`` as a temporary view for SQL users."""
     from pyspark.sql.utils import AnalysisException

@@ -40,8 +40,10 @@ def test_ratings_csv_drops_headers_everywhere_and_rejects_bad_lines(spark, scrat
     got = sorted((r["user_id"], r["movie_id"], r["rating"], r["rated_at"] is None)
                  for r in CSV.ingest_ratings_csv(spark, src, out).collect())
     assert got == [(1, 10, 4.0, False), (2, 13, 0.5, True), (2, 14, 3.25, False)]
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{out}/rejects").collect())
-    assert reasons == ["bad_movie_id", "bad_movie_id", "bad_rating", "bad_rating", "bad_rating", "bad_timestamp"]
+    rejects = CSV.read_ratings_rejects(spark, out).collect()
+    assert sorted(r["reason"] for r in rejects) == ["bad_movie_id", "bad_movie_id", "bad_rating", "bad_rating",
+                                                    "bad_rating", "bad_timestamp"]
+    assert "3,12.0,4.0,1" in {r["line"] for r in rejects}
 
 
 def test_text_lines_split_at_lf_crlf_and_cr(spark, scratch):
