@@ -95,16 +95,28 @@ def choose_rank(results: list[tuple[int, int, int, float | None]]) -> int:
     return min(valid)[2]
 
 
-def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS) -> DataFrame:
-    """Fit each rank on the training part and measure it on the validation part."""
+def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS, parallelism: int = 1) -> DataFrame:
+    """Fit each rank on the training part and measure it on the validation part.
+
+    ``parallelism`` fits that many ranks at once from separate threads (Spark runs
+    their jobs side by side); results do not depend on it.
+    """
     train, validation = _train_validation(spark, data_dir)
     train = train.persist()
     validation = validation.persist()
-    results = []
-    for rank in ranks:
+
+    def measure(rank: int) -> tuple[int, int, int, float | None]:
         factors = A.fit(train, A.AlsParams(rank=rank))
         m = S.evaluate(validation, factors.users, factors.movies).first()
-        results.append((rank, int(m["n_scored"]), int(m["n_dropped"]), m["rmse"]))
+        return rank, int(m["n_scored"]), int(m["n_dropped"]), m["rmse"]
+
+    if parallelism > 1:
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(measure, ranks))
+    else:
+        results = [measure(rank) for rank in ranks]
     train.unpersist()
     validation.unpersist()
     best = choose_rank(results)
@@ -112,9 +124,9 @@ def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS) -> DataFrame
     return spark.createDataFrame(rows, TUNING_SCHEMA)
 
 
-def tune_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_rank(spark: SparkSession, data_dir: str, parallelism: int = 1) -> DataFrame:
     """Validation RMSE of ranks 4, 8 and 12, with the chosen rank marked; the result is stored."""
-    table = compute_tuning(spark, data_dir)
+    table = compute_tuning(spark, data_dir, RANKS, parallelism)
     save_table_version(table, store_folder(spark, data_dir, "tuning"))
     return table
 

@@ -76,3 +76,11 @@ def test_batch_search_by_grams_equals_broadcast_search(spark, sf01):
     grams = sorted(tuple(r) for r in C.search_titles_batch(movies, requests, max_catalog_rows=10).collect())
     assert grams == broadcast
     assert len(grams) > 0
+
+
+def test_tuning_does_not_depend_on_parallelism(spark, sf01):
+    from cinerank.plans.model import compute_tuning
+
+    one = [tuple(r) for r in compute_tuning(spark, sf01, (4, 8), 1).collect()]
+    two = [tuple(r) for r in compute_tuning(spark, sf01, (4, 8), 2).collect()]
+    assert one == two
