@@ -99,7 +99,8 @@ def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS, parallelism:
     """Fit each rank on the training part and measure it on the validation part.
 
     ``parallelism`` fits that many ranks at once from separate threads (Spark runs
-    their jobs side by side); results do not depend on it.
+    their jobs side by side); the factors do not depend on it, and the errors only in
+    the last bits of their distributed sums.
     """
     train, validation = _train_validation(spark, data_dir)
     train = train.persist()

@@ -81,6 +81,9 @@ def test_batch_search_by_grams_equals_broadcast_search(spark, sf01):
 def test_tuning_does_not_depend_on_parallelism(spark, sf01):
     from cinerank.plans.model import compute_tuning
 
-    one = [tuple(r) for r in compute_tuning(spark, sf01, (4, 8), 1).collect()]
-    two = [tuple(r) for r in compute_tuning(spark, sf01, (4, 8), 2).collect()]
-    assert one == two
+    one = compute_tuning(spark, sf01, (4, 8), 1).collect()
+    two = compute_tuning(spark, sf01, (4, 8), 2).collect()
+    # The error is a distributed sum, so only its last bits may differ.
+    assert [(r["rank"], r["n_scored"], r["n_dropped"], r["is_best"]) for r in one] == \
+        [(r["rank"], r["n_scored"], r["n_dropped"], r["is_best"]) for r in two]
+    assert all(abs(a["rmse"] - b["rmse"]) <= 1e-12 for a, b in zip(one, two))
