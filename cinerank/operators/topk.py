@@ -177,7 +177,7 @@ def _top_k_broadcast(users: DataFrame, movies: DataFrame, rated: DataFrame | Non
         (pdf["movie_id"].to_numpy(dtype=np.int64), _matrix(pdf["features"].to_numpy()))
     )
     n_users = users.count()
-    n_parts = max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_users / users_per_task), 1)
+    n_parts = max(1, min(n_users, max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_users / users_per_task))))
     u = users.select("user_id", F.col("features").alias("uf")).repartition(n_parts, "user_id")
     if rated is not None:
         u = u.join(_rated_lists(rated).repartition(n_parts, "user_id"), "user_id", "left")
