@@ -46,6 +46,9 @@ def fit_als(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
     checkpointed every ``checkpoint_interval`` iterations to the session's
     checkpoint folder, so a lost executor does not replay the whole fit.
     """
+    from cinerank.session import checkpoint_root
+
+    checkpoint_root(ratings.sparkSession)
     als = ALS(
         rank=params.rank,
         maxIter=params.max_iter,
