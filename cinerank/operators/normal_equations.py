@@ -46,6 +46,14 @@ def _solver(rank: int, lam: float):
     return solve
 
 
+def _by_user(ratings: DataFrame) -> tuple[DataFrame, int]:
+    # Ratings are hash-partitioned by user once and kept: the user half step then
+    # aggregates without moving any rating, and the movie half step moves only the
+    # user vectors (co-partitioned the same way) and map-side-combined partial sums.
+    n = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ratings.select("user_id", "movie_id", "rating").repartition(n, "user_id").persist(), n
+
+
 def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, lam: float) -> DataFrame:
     """Solve the vectors of ``key`` against the fixed vectors of ``other``.
 
@@ -87,11 +95,13 @@ def fit_by_aggregation(
     their normal equations against the returned movie vectors exactly.
     Returns ``(users, movies)`` as ``user_id, features`` and ``movie_id, features``.
     """
-    ratings = ratings.select("user_id", "movie_id", "rating").persist()
+    ratings, n = _by_user(ratings)
     users = materialize(seeded_vectors(ratings, "user_id", rank, seed), "als-users")
     movies = None
     for _ in range(iterations):
-        movies = materialize(solve_side(ratings, users, "movie_id", "user_id", rank, lam), "als-movies")
+        movies = materialize(
+            solve_side(ratings, users.repartition(n, "user_id"), "movie_id", "user_id", rank, lam), "als-movies"
+        )
         users = materialize(solve_side(ratings, movies, "user_id", "movie_id", rank, lam), "als-users")
     ratings.unpersist()
     return users, movies
@@ -108,12 +118,14 @@ def als_from_start(
     executor replays at most one half step.
     Returns ``(users, movies)`` as ``user_id, features`` and ``movie_id, features``.
     """
-    ratings = ratings.select("user_id", "movie_id", "rating").persist()
+    ratings, n = _by_user(ratings)
     movies = movie_start
     users = None
     for _ in range(iterations):
         users = materialize(solve_side(ratings, movies, "user_id", "movie_id", rank, lam), "als-users")
-        movies = materialize(solve_side(ratings, users, "movie_id", "user_id", rank, lam), "als-movies")
+        movies = materialize(
+            solve_side(ratings, users.repartition(n, "user_id"), "movie_id", "user_id", rank, lam), "als-movies"
+        )
     ratings.unpersist()
     return users, movies
 
