@@ -78,3 +78,12 @@ def test_publish_versions_and_incomplete_versions(spark, scratch):
     assert sorted(tuple(r) for r in read_published(spark, root).collect()) == [(1, 1, 6), (2, 1, 7)]
     assert [tuple(r) for r in spark.read.parquet(f"{root}/version={v1}").collect()] == [(1, 1, 5)]
     assert read_published(spark, root).where(F.col("user_id") == 2).count() == 1
+
+
+def test_tables_registered_as_views_answer_sql(spark, sf01):
+    from cinerank.sources.tables import register_views
+
+    names = register_views(spark, sf01)
+    assert {"movies", "movie_ratings", "rating_events", "profiles", "reviews", "api_requests"} <= set(names)
+    n = spark.sql("SELECT count(*) AS n FROM movies WHERE title LIKE '%,%'").first()["n"]
+    assert n > 0
