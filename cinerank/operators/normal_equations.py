@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinerank.operators.common import ship_by_value
+from cinerank.operators.common import bounded_broadcast, ship_by_value
 from cinerank.sources.tables import materialize
 
 
@@ -50,19 +50,27 @@ def _by_user(ratings: DataFrame) -> tuple[DataFrame, int]:
     # Ratings are hash-partitioned by user once and kept: the user half step then
     # aggregates without moving any rating, and the movie half step moves only the
     # user vectors (co-partitioned the same way) and map-side-combined partial sums.
+    # The cache is built right away: its partitioning is known to the planner only
+    # once it exists, and every half step after that reuses it.
     n = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ratings.select("user_id", "movie_id", "rating").repartition(n, "user_id").persist(), n
+    cached = ratings.select("user_id", "movie_id", "rating").repartition(n, "user_id").persist()
+    cached.count()
+    return cached, n
 
 
-def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, lam: float) -> DataFrame:
+def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, lam: float,
+               max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Solve the vectors of ``key`` against the fixed vectors of ``other``.
 
     ``ratings`` holds ``key, other, rating`` rows (repeats count); ``fixed`` holds
     ``other, features``. Returns ``key, features`` (double) for every key with at
-    least one row whose ``other`` has a vector.
+    least one row whose ``other`` has a vector. The fixed vectors are broadcast when
+    they number at most ``max_broadcast_rows`` (movie vectors are catalog-sized), so
+    the ratings stay where they are; larger sides are joined by Spark's shuffle join.
     """
     f = F.col("_f")
-    joined = ratings.select(key, other, "rating").join(fixed.select(other, F.col("features").alias("_f")), other)
+    side = bounded_broadcast(fixed.select(other, F.col("features").alias("_f")), max_broadcast_rows)
+    joined = ratings.select(key, other, "rating").join(side, other)
     iu = np.triu_indices(rank)
     gram = [F.sum(f[int(i)] * f[int(j)]) for i, j in zip(*iu)]
     rhs = [F.sum(F.col("rating") * f[j]) for j in range(rank)]

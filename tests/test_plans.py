@@ -49,3 +49,17 @@ def test_upsert_is_one_shuffle_with_partial_aggregation(spark, sf01):
     plan = _plan(R.upsert_ratings(feed.load_clean(spark, sf01), feed.load_valid_events(spark, sf01)))
     assert "partial_max_by" in plan
     assert plan.count("Exchange hashpartitioning(user_id") == 1
+
+
+def test_user_half_step_moves_no_ratings(spark, sf01):
+    from cinerank.operators import normal_equations as NE
+
+    ratings, n = NE._by_user(feed.load_clean(spark, sf01))
+    movies = spark.createDataFrame([(m, [1.0, 0.5]) for m in range(1, 8000)], "movie_id bigint, features array<double>")
+    user_plan = _plan(NE.solve_side(ratings, movies, "user_id", "movie_id", 2, 0.1))
+    assert "ENSURE_REQUIREMENTS" not in user_plan
+    users = NE.solve_side(ratings, movies, "user_id", "movie_id", 2, 0.1).repartition(n, "user_id")
+    movie_plan = _plan(NE.solve_side(ratings, users, "movie_id", "user_id", 2, 0.1))
+    assert "partial_sum" in movie_plan
+    assert movie_plan.count("Exchange hashpartitioning(movie_id") == 1
+    ratings.unpersist()
