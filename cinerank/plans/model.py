@@ -62,7 +62,7 @@ def load_version(spark: SparkSession, root: str) -> A.Factors | None:
     return None if version is None else A.load_factors(spark, f"{root}/version={version}")
 
 
-def als_train(spark: SparkSession, data_dir: str, rank: int = 4, solver: str = "spark_ml") -> DataFrame:
+def als_train(spark: SparkSession, data_dir: str, rank: int = 4, solver: str = "auto") -> DataFrame:
     """Fit ALS on the clean ratings, save the model, and return its factor table."""
     factors = A.fit(load_clean(spark, data_dir), A.AlsParams(rank=rank, solver=solver))
     root = f"{run_folder(spark, 'als_train')}/model"
