@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from cinerank.session import run_folder
+from cinerank.llm.tables import written
 
 WORD = r"[^\x20\x09-\x0D]+"
 MIX_WEIGHTS = (5, 2, 1)
@@ -75,13 +75,10 @@ def mix_sources(
     form a source of their own, an empty source gets an empty budget, an empty table an
     empty mix. A column named ``mix`` in the input is replaced.
     """
-    spark = docs.sparkSession
     key = F.xxhash64(F.lit(seed), *[F.col(c) for c in order_by])
     keyed = docs.drop("mix").withColumn("mix", F.struct(size.alias("size"), key.alias("key"), F.shiftright(key, 64 - RANGE_BITS).alias("range")))
     ranges = keyed.groupBy(F.col(source_column).alias("source"), F.col("mix.range").alias("range")).agg(F.sum("mix.size").alias("words"))
-    folder = run_folder(spark, "source-mix")
-    ranges.write.parquet(folder)
-    ranges = spark.read.schema(ranges.schema).parquet(folder)
+    ranges = written(ranges, "source-ranges")
     budgets = source_targets(ranges.groupBy("source").agg(F.sum("words").alias("source_size")), weights, max_epochs)
     starts = ranges.withColumn("start", F.sum("words").over(W.partitionBy("source").orderBy("range")) - F.col("words"))
     plan = (

@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.llm.tables import written
 from cinerank.operators.common import bounded_broadcast
-from cinerank.session import run_folder
 
 LONGEST_WORD = 20
 BROADCAST_WORDS = 200_000
@@ -122,11 +122,8 @@ def url_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
 def learned_verdicts(urls: DataFrame, counts: DataFrame, block_words: Sequence[str] = BLOCK_WORDS) -> DataFrame:
     """(host, path, learned) for each distinct URL: ``block`` where its words speak more for
     the block examples than for the others, by naive Bayes with add-one smoothing."""
-    spark = urls.sparkSession
-    folder = run_folder(spark, "url-words")
     marked = F.arrays_overlap("words", F.array(*[F.lit(w) for w in block_words]))
-    url_words(urls, counts).withColumn("blocked", marked.cast("long")).write.parquet(folder)
-    worded = spark.read.parquet(folder)
+    worded = written(url_words(urls, counts).withColumn("blocked", marked.cast("long")), "url-words")
     tokens = worded.select("host", "path", "blocked", F.explode("words").alias("word"))
     seen = tokens.groupBy("word").agg(F.sum("blocked").alias("bad"), F.sum(1 - F.col("blocked")).alias("good"))
     size = seen.agg(F.count("*"), F.coalesce(F.sum("bad"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
@@ -155,7 +152,8 @@ def judge_urls(
     url = F.col(url_column)
     parsed = pages.select(F.col(id_column), url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
-    learned = learned_verdicts(parsed.select("host", "path").distinct(), word_counts(F.col(html_column), pages), block_words)
+    counts = written(word_counts(F.col(html_column), pages), "word-counts")
+    learned = learned_verdicts(parsed.select("host", "path").distinct(), counts, block_words)
     verdict = F.coalesce("fit.verdict", "learned", F.lit("allow"))
     return parsed.join(learned, ["host", "path"], "left").select(id_column, "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"))
 
