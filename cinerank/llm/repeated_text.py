@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cinerank.llm import arrow_text as at_
@@ -25,7 +26,7 @@ from cinerank.llm.tables import written
 LENGTH = 400
 WINDOW = 32
 BLOCK_BYTES = 1 << 18
-LARGE_BUCKET = 1 << 20
+LARGE_BUCKET = 1 << 18
 SEGMENT = "id long, text_hash long, start int, size int, anchor long, content long, again boolean"
 
 
@@ -106,7 +107,7 @@ def _sorted_buckets(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "bytes")), strict=True):
                 if row[0] != bucket:
-                    if held >= BLOCK_BYTES:
+                    if held >= BLOCK_BYTES // 2:
                         yield solve(block)
                         block, held = [], 0
                     bucket = row[0]
@@ -114,6 +115,7 @@ def _sorted_buckets(texts: DataFrame, length: int) -> DataFrame:
                 held += len(row[2])
         if block:
             yield solve(block)
+        at_.release_memory()
 
     return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, content long, first int, last int")
 
@@ -134,7 +136,10 @@ def _counted_strings(texts: DataFrame, length: int) -> DataFrame:
 
     strings = written(texts.mapInArrow(run, "anchor long, content long, first int, digest binary"), "strings")
     repeated = strings.groupBy("digest").count().where("count > 1")
-    return strings.join(repeated, "digest", "left_semi").select("anchor", "content", "first", F.col("first").alias("last"))
+    found = strings.join(repeated, "digest", "left_semi")
+    run_start = F.col("first") - F.row_number().over(W.partitionBy("anchor", "content").orderBy("first"))
+    runs = found.select("anchor", "content", "first", run_start.alias("run")).groupBy("anchor", "content", "run")
+    return runs.agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run")
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -205,7 +210,7 @@ def removal_report(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in at_.slices(batches, "text"):
+        for part in at_.slices(batches, "text", 1 << 20):
             rows = []
             for text, spans in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("spans").to_pylist(), strict=True):
                 removed = merged(spans)
