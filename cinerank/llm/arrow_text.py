@@ -6,6 +6,7 @@ work on the column's own UTF-8 buffer, so no Python string is made per row or wo
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,6 +59,15 @@ def text_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0] : at[-1]], at - at[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps Python workers for later tasks,
+    which would otherwise hold the most that any earlier task needed."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows of about ``limit`` text bytes, so that what a
     task holds does not follow the length of the texts. One longer text comes alone."""
@@ -68,6 +78,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
             end = max(start + 1, int(np.searchsorted(at, at[start] + limit, side="right")) - 1)
             yield batch.slice(start, min(end, batch.num_rows) - start)
             start = end
+        release_memory()
 
 
 def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ def tokenizer_path(name: str) -> str:
 class WordEncoder:
     """Encodes texts with a memory of words, emptied when it holds ``max_words``."""
 
-    def __init__(self, path: str, max_words: int = 800_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
