@@ -8,8 +8,7 @@ clipping are used.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,18 +22,13 @@ class AlsParams:
     reg: float = 0.1
     seed: int = 5
     # Block counts change the fitted factors for one seed, so they are not derived
-    # from the input's partitioning. The "auto" solver raises them only when the
-    # ratings exceed ``rows_per_block`` per block.
+    # from the input.
     blocks: int = 8
     checkpoint_interval: int = 5
-    # "spark_ml" uses Spark ML's ALS; "aggregate" builds the normal equations with
-    # grouped aggregations, which spreads a movie holding a large share of the ratings
-    # over all tasks (see cinerank.operators.normal_equations). "auto" measures the
-    # ratings first and picks "aggregate" when one user or movie holds more than
-    # ``hot_rows`` rows, which Spark ML would solve inside a single task.
-    solver: str = "auto"
-    hot_rows: int = 20_000_000
-    rows_per_block: int = 50_000_000
+    # One trainer at every size: "spark_ml" uses Spark ML's ALS. "aggregate" builds the
+    # normal equations with grouped aggregations, which spreads a movie holding a large
+    # share of the ratings over all tasks (see cinerank.operators.normal_equations).
+    solver: str = "spark_ml"
 
 
 @dataclass(frozen=True)
@@ -100,30 +94,8 @@ def _as_float(df: DataFrame, key: str) -> DataFrame:
     return df.select(key, F.col("features").cast("array<float>").alias("features"))
 
 
-def resolve_params(ratings: DataFrame, params: AlsParams = AlsParams()) -> AlsParams:
-    """Settle an "auto" solver from the sizes of the ratings; other solvers pass through.
-
-    Two grouped counts (combined map-side, so a hot key costs one partial row per
-    task) give the largest user and movie and the total row count; only those three
-    numbers reach the driver.
-    """
-    if params.solver != "auto":
-        return params
-    movies = ratings.groupBy("movie_id").count().agg(
-        F.max("count").alias("hot"), F.sum("count").alias("rows")
-    ).first()
-    users = ratings.groupBy("user_id").count().agg(F.max("count").alias("hot")).first()
-    rows = movies["rows"] or 0
-    hottest = max(movies["hot"] or 0, users["hot"] or 0)
-    if hottest > params.hot_rows:
-        return replace(params, solver="aggregate")
-    blocks = max(params.blocks, math.ceil(rows / params.rows_per_block))
-    return replace(params, solver="spark_ml", blocks=blocks)
-
-
 def fit(ratings: DataFrame, params: AlsParams = AlsParams()) -> Factors:
     """Fit a model with the configured solver and return its factor tables."""
-    params = resolve_params(ratings, params)
     if params.solver == "aggregate":
         from cinerank.operators.normal_equations import fit_by_aggregation
 

@@ -47,6 +47,18 @@ def split_random_three_way(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return split_random(load_clean(spark, data_dir), THREE_WAY, seed)
 
 
+def fitted_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The folder for what was fitted on the ratings and questionnaires as they are now.
+
+    Its name follows from their files' paths, sizes and times, so changed tables never
+    meet a model or rank fitted on older ones.
+    """
+    paths = [f"{data_dir}/{table}.parquet" for table in ("movie_ratings", "profiles")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    state = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
+    return f"{store_folder(spark, data_dir, name)}/inputs={state}"
+
+
 def save_version(factors: A.Factors, root: str) -> int:
     """Save a model as a new version under ``root``; readers only see it once complete."""
     spark = factors.users.sparkSession
@@ -62,7 +74,7 @@ def load_version(spark: SparkSession, root: str) -> A.Factors | None:
     return None if version is None else A.load_factors(spark, f"{root}/version={version}")
 
 
-def als_train(spark: SparkSession, data_dir: str, rank: int = 4, solver: str = "auto") -> DataFrame:
+def als_train(spark: SparkSession, data_dir: str, rank: int = 4, solver: str = "spark_ml") -> DataFrame:
     """Fit ALS on the clean ratings, save the model, and return its factor table."""
     factors = A.fit(load_clean(spark, data_dir), A.AlsParams(rank=rank, solver=solver))
     root = f"{run_folder(spark, 'als_train')}/model"
@@ -128,13 +140,13 @@ def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS, parallelism:
 def tune_rank(spark: SparkSession, data_dir: str, parallelism: int = 1) -> DataFrame:
     """Validation RMSE of ranks 4, 8 and 12, with the chosen rank marked; the result is stored."""
     table = compute_tuning(spark, data_dir, RANKS, parallelism)
-    save_table_version(table, store_folder(spark, data_dir, "tuning"))
+    save_table_version(table, fitted_folder(spark, data_dir, "tuning"))
     return table
 
 
 def best_rank(spark: SparkSession, data_dir: str) -> int:
     """The stored tuned rank, tuning first if no result is stored yet."""
-    root = store_folder(spark, data_dir, "tuning")
+    root = fitted_folder(spark, data_dir, "tuning")
     version = newest_version(spark, root)
     row = None if version is None else read_version(spark, root, version, TUNING_SCHEMA).where("is_best").first()
     if row is None:
@@ -160,14 +172,14 @@ def serving_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_serving_model(spark: SparkSession, data_dir: str) -> A.Factors:
     """Refit on clean ratings plus questionnaire ratings with the tuned rank and save it as a new version."""
     factors = A.fit(serving_input(spark, data_dir), A.AlsParams(rank=best_rank(spark, data_dir)))
-    root = store_folder(spark, data_dir, "serving_model")
+    root = fitted_folder(spark, data_dir, "serving_model")
     save_version(factors, root)
     return load_version(spark, root)
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> A.Factors:
     """The newest saved serving model, fitted first if none is saved."""
-    return load_version(spark, store_folder(spark, data_dir, "serving_model")) or fit_serving_model(spark, data_dir)
+    return load_version(spark, fitted_folder(spark, data_dir, "serving_model")) or fit_serving_model(spark, data_dir)
 
 
 def retrain_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ MOVIES_CSV_SCHEMA = T.StructType([
 ])
 
 INTEGER_TEXT = r"\A-?[0-9]+\z"
+DECIMAL_TEXT = r"\A[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 # Spark reads both an empty field and a quoted empty field ("") as null unless the
 # quoted form is given its own value; this marker stands for it while parsing.
@@ -65,7 +66,7 @@ def parse_ratings_lines(lines: DataFrame) -> DataFrame:
     user_ok = F.get("f", 0).rlike(INTEGER_TEXT) & F.col("t.userId").isNotNull()
     movie_ok = F.get("f", 1).rlike(INTEGER_TEXT) & F.col("t.movieId").isNotNull()
     r = F.col("t.rating")
-    rating_ok = r.isNotNull() & ~F.isnan(r) & (r >= F.lit(MIN_RATING)) & (r <= F.lit(MAX_RATING))
+    rating_ok = F.get("f", 2).rlike(DECIMAL_TEXT) & r.isNotNull() & ~F.isnan(r) & (r >= F.lit(MIN_RATING)) & (r <= F.lit(MAX_RATING))
     ts_text = F.get("f", 3)
     ts_ok = ts_text.isNotNull() & ((ts_text == "") | (ts_text.rlike(INTEGER_TEXT) & F.col("t.timestamp").isNotNull()))
     reason = (
@@ -100,12 +101,18 @@ def ingest_ratings_csv(spark: SparkSession, path: str, out_dir: str) -> DataFram
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("valid")).alias("status"),
     )
     out.write.partitionBy("status").parquet(f"{out_dir}/lines")
-    return spark.read.schema(RATINGS_TABLE_SCHEMA).parquet(f"{out_dir}/lines/status=valid")
+    return _read_lines_with(spark, out_dir, "valid").select(*RATINGS_TABLE_SCHEMA.fieldNames())
 
 
 def read_ratings_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     """The rejected lines of an ingest under ``out_dir``: raw ``line`` and ``reason``."""
-    return spark.read.schema("line string, reason string").parquet(f"{out_dir}/lines/status=rejected")
+    return _read_lines_with(spark, out_dir, "rejected").select("line", "reason")
+
+
+def _read_lines_with(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
+    """Lines of one status; none when no line has it."""
+    schema = T.StructType([T.StructField("line", T.StringType()), *RATINGS_TABLE_SCHEMA.fields, T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/lines").where(F.col("status") == status)
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -127,12 +134,13 @@ def ingest_movies_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame
     """Read catalog CSV files into the typed catalog table under ``out_dir``.
 
     Titles keep commas, quotes, blanks and Unicode. Lines that do not parse (such as
-    a header repeated inside a file, or a non-integer id) go to ``out_dir/rejects``
+    a header repeated inside a file, or a non-integer id) or have no id go to ``out_dir/rejects``
     with the raw line.
     """
     rows = read_movies_csv(spark, path).persist()
-    rows.where(F.col("_raw").isNotNull()).select(F.col("_raw").alias("line")).write.parquet(f"{out_dir}/rejects")
     unmark = [F.when(F.col(c) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in ("title", "genres")]
+    line = F.coalesce("_raw", F.to_csv(F.struct("movie_id", *unmark)))
+    rows.where(F.col("_raw").isNotNull() | F.col("movie_id").isNull()).select(line.alias("line")).write.parquet(f"{out_dir}/rejects")
     valid = rows.where(F.col("_raw").isNull() & F.col("movie_id").isNotNull()).select("movie_id", *unmark)
     out = write_table(valid, f"{out_dir}/movies")
     rows.unpersist()

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from cinerank.session import run_folder
+
 MANIFEST = "_versions"
 
 
@@ -52,8 +54,15 @@ def mark_complete(spark: SparkSession, root: str, version: int) -> None:
 
 def publish(df: DataFrame, root: str, sort_keys: tuple[str, ...] = ("user_id", "position"),
             partitions: int | None = None) -> int:
-    """Write ``df`` as a new version under ``root`` and return its number."""
+    """Write ``df`` as a new version under ``root`` and return its number.
+
+    Sorting by range reads its input twice, so ``df`` is written as it comes first and
+    computed only once.
+    """
     spark = df.sparkSession
+    folder = run_folder(spark, "publish")
+    df.write.parquet(folder)
+    df = spark.read.schema(df.schema).parquet(folder)
     version = next_version(spark, root)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = df.repartitionByRange(n, *[F.col(k) for k in sort_keys[:1]]).sortWithinPartitions(*sort_keys)

@@ -136,16 +136,3 @@ def test_aggregation_training_obeys_the_law_and_learns(planted_split):
         assert np.linalg.norm(lhs - b) <= 1e-6 * np.linalg.norm(b)
     rmse = S.evaluate(validation, users, movies).first()["rmse"]
     assert rmse < 0.35
-
-
-def test_auto_solver_follows_the_hottest_key_and_the_row_count(spark):
-    # One movie carries most rows, one row repeats, and one user rates everything.
-    rows = [(u, 0, 4.0) for u in range(30)] + [(0, m, 3.0) for m in range(1, 6)] + [(1, 0, 4.0)]
-    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
-    assert A.resolve_params(df, A.AlsParams(hot_rows=31)).solver == "spark_ml"
-    hot_movie = A.resolve_params(df, A.AlsParams(hot_rows=30))
-    assert hot_movie.solver == "aggregate"
-    assert A.resolve_params(df.where("movie_id > 0"), A.AlsParams(hot_rows=4)).solver == "aggregate"
-    sized = A.resolve_params(df, A.AlsParams(hot_rows=100, blocks=2, rows_per_block=10))
-    assert (sized.solver, sized.blocks) == ("spark_ml", 4)
-    assert A.resolve_params(df, A.AlsParams(solver="spark_ml", hot_rows=1)).solver == "spark_ml"

@@ -87,3 +87,29 @@ def test_tables_registered_as_views_answer_sql(spark, sf01):
     assert {"movies", "movie_ratings", "rating_events", "profiles", "reviews", "api_requests"} <= set(names)
     n = spark.sql("SELECT count(*) AS n FROM movies WHERE title LIKE '%,%'").first()["n"]
     assert n > 0
+
+
+def test_every_csv_line_is_a_row_or_a_reject(spark, scratch):
+    from cinerank.sources import csv_files as C
+
+    header = "userId,movieId,rating,timestamp\n"
+    for name, body, valid in (("good", "1,2,4.0,5\n1,3,.5,\n", 2), ("bad", "1,2,4d,5\n1,2,0x1p1,5\n", 0)):
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(header + body)
+        rows = C.ingest_ratings_csv(spark, f"{scratch}/{name}.csv", f"{scratch}/{name}")
+        assert (rows.count(), C.read_ratings_rejects(spark, f"{scratch}/{name}").count()) == (valid, 2 - valid)
+    with open(f"{scratch}/movies.csv", "w") as f:
+        f.write('movieId,title,genres\n1,"A, B",Drama\n,Lost Line,Drama\n')
+    assert C.ingest_movies_csv(spark, f"{scratch}/movies.csv", f"{scratch}/movies").count() == 1
+    assert [r["line"] for r in spark.read.parquet(f"{scratch}/movies/rejects").collect()] == [",Lost Line,Drama"]
+
+
+def test_new_ratings_are_never_met_by_an_older_model(spark, sf01, scratch):
+    from cinerank.plans import model as M
+
+    for table in ("movie_ratings", "profiles"):
+        spark.read.parquet(f"{sf01}/{table}.parquet").limit(5).write.parquet(f"{scratch}/{table}.parquet")
+    before = M.fitted_folder(spark, scratch, "serving_model")
+    assert M.fitted_folder(spark, scratch, "serving_model") == before
+    spark.read.parquet(f"{sf01}/movie_ratings.parquet").limit(7).write.mode("append").parquet(f"{scratch}/movie_ratings.parquet")
+    assert M.fitted_folder(spark, scratch, "serving_model") != before
