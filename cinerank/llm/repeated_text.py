@@ -4,7 +4,9 @@ Every string of the wanted length belongs to the smallest hash among its short w
 its anchor, so equal strings share an anchor wherever they stand. Positions in a row with
 one anchor form a segment. Most anchors stand once and need no further look. Segments
 with equal content are repeated as a whole; the different segments of one anchor are a
-suffix bucket, and buckets are sorted a bounded block at a time (``suffix_sort``).
+suffix bucket, and buckets are sorted a bounded block at a time (``suffix_sort``). A
+common phrase can gather more segments than a block holds. Those are cut anew by anchors
+of longer windows, which fewer of them share, until every bucket fits.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cinerank.llm import arrow_text as at_
@@ -36,14 +37,21 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
 
 
-def segments(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def longer_window(window: int, length: int) -> int:
+    """The next window to cut an oversized bucket by. It leaves a quarter of the string
+    starts around a shared phrase together, and ends at the whole string."""
+    rest = (length - window) // 4
+    return length - rest if rest > 2 else length
+
+
+def segments(data: np.ndarray, at: np.ndarray, length: int, window: int = WINDOW) -> tuple[np.ndarray, ...]:
     """Row, start in the buffer, number of string starts and anchor of each segment, and
     whether the anchor's window stands in it more than once."""
     none = np.empty(0, np.int64)
     if len(data) < length:
         return none, none, none, none, none.astype(bool)
-    windows = at_.window_hashes(data, WINDOW)
-    anchor = at_.sliding_min(windows, length - WINDOW + 1)
+    windows = at_.window_hashes(data, window)
+    anchor = at_.sliding_min(windows, length - window + 1)
     n = len(anchor)
     long_rows = np.flatnonzero(np.diff(at) >= length)
     change = np.zeros(n + 1, np.int64)
@@ -62,13 +70,17 @@ def segments(data: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray,
     return np.searchsorted(at, starts, side="right") - 1, starts, sizes[keep], anchor[starts].view(np.int64), again[keep]
 
 
-def _segment_table(docs: DataFrame, length: int) -> DataFrame:
+def _segment_table(docs: DataFrame, length: int, window: int) -> DataFrame:
+    """The segments of each text. Where the window is the whole string, a segment is a run
+    of one string, and its content is that string."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in at_.slices(batches, "text", 1 << 19):
             data, at = at_.text_view(part.column("text"))
-            row, start, size, anchor, again = segments(data, at, length)
+            row, start, size, anchor, again = segments(data, at, length, window)
             raw = memoryview(np.ascontiguousarray(data))
-            content = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(start.tolist(), (start + size + length - 1).tolist(), strict=True)]
+            end = start + length + (size - 1 if window < length else 0)
+            content = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(start.tolist(), end.tolist(), strict=True)]
             keys = [part.column(c).take(pa.array(row)) for c in ("id", "text_hash")]
             numbers = [pa.array((start - at[row]).astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(anchor), pa.array(np.array(content, np.uint64).view(np.int64)), pa.array(again)]
             yield pa.RecordBatch.from_arrays([*keys, *numbers], names=[f.split()[0] for f in SEGMENT.split(", ")])
@@ -120,32 +132,14 @@ def _sorted_buckets(texts: DataFrame, length: int) -> DataFrame:
     return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, content long, first int, last int")
 
 
-def _counted_strings(texts: DataFrame, length: int) -> DataFrame:
-    """The same for buckets too large for one task: their strings are counted by 128-bit
-    digests, which spreads any bucket over all tasks."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchor, content, text in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "bytes")), strict=True):
-                raw, n = memoryview(text), len(text) - length + 1
-                digests = [xxhash.xxh3_128_digest(raw[i : i + length]) for i in range(n)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([anchor] * n, pa.int64()), pa.array([content] * n, pa.int64()), pa.array(range(n), pa.int32()), pa.array(digests, pa.binary())],
-                    names=["anchor", "content", "first", "digest"],
-                )
-
-    strings = written(texts.mapInArrow(run, "anchor long, content long, first int, digest binary"), "strings")
-    repeated = strings.groupBy("digest").count().where("count > 1")
-    found = strings.join(repeated, "digest", "left_semi")
-    run_start = F.col("first") - F.row_number().over(W.partitionBy("anchor", "content").orderBy("first"))
-    runs = found.select("anchor", "content", "first", run_start.alias("run")).groupBy("anchor", "content", "run")
-    return runs.agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run")
-
-
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(id, text_hash, spans): the byte ranges of each text that repeated strings cover,
-    for texts that have any. ``docs`` holds id, text_hash and text."""
-    everything = written(_segment_table(docs, length), "segments")
+def _repeated_runs(docs: DataFrame, length: int, window: int = WINDOW) -> DataFrame:
+    """(id, text_hash, first, last): runs of string starts in each text whose strings also
+    start elsewhere. ``docs`` holds id, text_hash and text."""
+    everything = written(_segment_table(docs, length, window), "segments")
+    if window == length:
+        counts = everything.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+        found = everything.join(counts.where("n > 1 or again"), ["anchor", "content"], "left_semi")
+        return found.select("id", "text_hash", F.col("start").alias("first"), (F.col("start") + F.col("size") - 1).alias("last"))
     twice = everything.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("anchor")
     shared = written(everything.join(twice, "anchor", "left_semi"), "shared-segments")
     place = F.min(F.struct("id", "text_hash", "start", "size")).alias("place")
@@ -171,10 +165,19 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     texts = docs.join(by_text, ["id", "text_hash"]).select("text", "segments").mapInArrow(cut, "anchor long, content long, large boolean, bytes binary")
     texts = written(texts, "bucket-texts")
-    found = _sorted_buckets(texts.where("not large"), length).union(_counted_strings(texts.where("large"), length)).union(whole)
-    begin = F.col("start") + F.col("first")
-    spans = shared.join(found, ["anchor", "content"]).select("id", "text_hash", F.struct(begin.alias("begin"), (F.col("start") + F.col("last") + length).alias("end")).alias("span"))
-    return spans.groupBy("id", "text_hash").agg(F.collect_list("span").alias("spans"))
+    found = _sorted_buckets(texts.where("not large"), length).union(whole)
+    large = texts.where("large").select(F.col("anchor").alias("id"), F.col("content").alias("text_hash"), F.col("bytes").alias("text"))
+    if not large.isEmpty():
+        found = found.union(_repeated_runs(large, length, longer_window(window, length)))
+    start = F.col("start")
+    return shared.join(found, ["anchor", "content"]).select("id", "text_hash", (start + F.col("first")).alias("first"), (start + F.col("last")).alias("last"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(id, text_hash, spans): the byte ranges of each text that repeated strings cover,
+    for texts that have any. ``docs`` holds id, text_hash and text."""
+    span = F.struct(F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
+    return _repeated_runs(docs, length).groupBy("id", "text_hash").agg(F.collect_list(span).alias("spans"))
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
