@@ -132,14 +132,19 @@ def _sorted_buckets(texts: DataFrame, length: int) -> DataFrame:
     return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, content long, first int, last int")
 
 
+def _run_list(first: Column, last: Column) -> Column:
+    return F.array(F.struct(first.alias("first"), last.alias("last"))).alias("runs")
+
+
 def _repeated_runs(docs: DataFrame, length: int, window: int = WINDOW) -> DataFrame:
-    """(id, text_hash, first, last): runs of string starts in each text whose strings also
-    start elsewhere. ``docs`` holds id, text_hash and text."""
+    """(id, text_hash, runs): the first and last of string starts in a row whose strings also
+    start elsewhere, with one row per segment that has any. ``docs`` holds id, text_hash
+    and text."""
     everything = written(_segment_table(docs, length, window), "segments")
     if window == length:
         counts = everything.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.max("again").alias("again"))
         found = everything.join(counts.where("n > 1 or again"), ["anchor", "content"], "left_semi")
-        return found.select("id", "text_hash", F.col("start").alias("first"), (F.col("start") + F.col("size") - 1).alias("last"))
+        return found.select("id", "text_hash", _run_list(F.col("start"), F.col("start") + F.col("size") - 1))
     twice = everything.groupBy("anchor").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again").select("anchor")
     shared = written(everything.join(twice, "anchor", "left_semi"), "shared-segments")
     place = F.min(F.struct("id", "text_hash", "start", "size")).alias("place")
@@ -165,19 +170,21 @@ def _repeated_runs(docs: DataFrame, length: int, window: int = WINDOW) -> DataFr
 
     texts = docs.join(by_text, ["id", "text_hash"]).select("text", "segments").mapInArrow(cut, "anchor long, content long, large boolean, bytes binary")
     texts = written(texts, "bucket-texts")
-    found = _sorted_buckets(texts.where("not large"), length).union(whole)
+    found = _sorted_buckets(texts.where("not large"), length).union(whole).select("anchor", "content", _run_list(F.col("first"), F.col("last")))
     large = texts.where("large").select(F.col("anchor").alias("id"), F.col("content").alias("text_hash"), F.col("bytes").alias("text"))
     if not large.isEmpty():
         found = found.union(_repeated_runs(large, length, longer_window(window, length)))
-    start = F.col("start")
-    return shared.join(found, ["anchor", "content"]).select("id", "text_hash", (start + F.col("first")).alias("first"), (start + F.col("last")).alias("last"))
+    # One row per content, so that a text with many copies meets its runs once per copy.
+    found = found.groupBy("anchor", "content").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    moved = F.transform("runs", lambda r: F.struct((F.col("start") + r["first"]).alias("first"), (F.col("start") + r["last"]).alias("last")))
+    return shared.join(found, ["anchor", "content"]).select("id", "text_hash", moved.alias("runs"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, text_hash, spans): the byte ranges of each text that repeated strings cover,
     for texts that have any. ``docs`` holds id, text_hash and text."""
-    span = F.struct(F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
-    return _repeated_runs(docs, length).groupBy("id", "text_hash").agg(F.collect_list(span).alias("spans"))
+    runs = _repeated_runs(docs, length).groupBy("id", "text_hash").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    return runs.select("id", "text_hash", F.transform("runs", lambda r: F.struct(r["first"].alias("begin"), (r["last"] + length).alias("end"))).alias("spans"))
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:
