@@ -12,6 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.functions.vectors import dot
+from cinerank.operators.common import bounded_broadcast
+
+#: Movie vectors up to this number are broadcast, so that no rating moves by movie.
+MAX_BROADCAST_MOVIES = 1_000_000
+
+
+def _movie_side(movies: DataFrame) -> DataFrame:
+    return bounded_broadcast(movies.select("movie_id", F.col("features").alias("_m")), MAX_BROADCAST_MOVIES)
 
 
 def score_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
@@ -20,7 +28,7 @@ def score_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFr
     ``users`` holds ``user_id, features`` and ``movies`` holds ``movie_id, features``.
     """
     u = users.select("user_id", F.col("features").alias("_u"))
-    m = movies.select("movie_id", F.col("features").alias("_m"))
+    m = _movie_side(movies)
     scored = pairs.join(u, "user_id", "inner").join(m, "movie_id", "inner")
     return scored.withColumn("prediction", dot(F.col("_u"), F.col("_m"))).drop("_u", "_m")
 
@@ -32,7 +40,7 @@ def evaluate(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame
     dropped from the error and counted in ``n_dropped``.
     """
     u = users.select("user_id", F.col("features").alias("_u"))
-    m = movies.select("movie_id", F.col("features").alias("_m"))
+    m = _movie_side(movies)
     joined = pairs.join(u, "user_id", "left").join(m, "movie_id", "left")
     scored = F.col("_u").isNotNull() & F.col("_m").isNotNull()
     err2 = F.when(scored, F.pow(F.col("rating") - dot(F.col("_u"), F.col("_m")), 2))

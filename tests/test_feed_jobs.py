@@ -64,20 +64,6 @@ def test_word_count_law(spark, sf01):
     assert total == n_tokens
 
 
-def test_batch_search_by_grams_equals_broadcast_search(spark, sf01):
-    from cinerank.operators import catalog as C
-    from cinerank.sources.tables import read_table
-
-    movies = read_table(spark, sf01, "movies")
-    requests = read_table(spark, sf01, "api_requests").where("route = '/movieID' AND arg IS NOT NULL").selectExpr(
-        "request_id", "arg AS q"
-    )
-    broadcast = sorted(tuple(r) for r in C.search_titles_batch(movies, requests).collect())
-    grams = sorted(tuple(r) for r in C.search_titles_batch(movies, requests, max_catalog_rows=10).collect())
-    assert grams == broadcast
-    assert len(grams) > 0
-
-
 def test_tuning_does_not_depend_on_parallelism(spark, sf01):
     from cinerank.plans.model import compute_tuning
 

@@ -26,12 +26,22 @@ def test_search_is_a_top_k_over_a_pushed_scan(spark, sf01):
     assert "StringContains(title,Station)" in plan
 
 
-def test_batch_search_broadcasts_the_checked_catalog_and_limits_per_text(spark, sf01):
+def test_batch_search_pairs_only_short_texts_with_every_title(spark, sf01):
     plan = _plan(catalog.search_titles_batch(spark, sf01))
-    assert "BroadcastNestedLoopJoin" in plan
+    assert plan.count("BroadcastNestedLoopJoin") == 1
+    assert "(length(q" in plan and "< 3)" in plan
     assert "WindowGroupLimit" in plan
 
 
+def test_scoring_moves_no_rating_by_movie(spark, sf01):
+    from cinerank.operators.scoring import score_pairs
+
+    vectors = "bigint, features array<float>"
+    users = spark.createDataFrame([(u, [1.0]) for u in range(50)], f"user_id {vectors}")
+    movies = spark.createDataFrame([(m, [1.0]) for m in range(50)], f"movie_id {vectors}")
+    assert "hashpartitioning(movie_id" not in _plan(score_pairs(feed.load_clean(spark, sf01), users, movies))
+
+
 def test_word_counts_pre_aggregate_before_the_shuffle(spark, sf01):
     plan = _plan(words.word_counts(spark, sf01))
     assert plan.count("Exchange") == 1
