@@ -1,9 +1,11 @@
 """Run one job from the command line.
 
-    python -m cinerank JOB DATA_DIR [--out PATH] [--show N]
+    python -m cinerank JOB DATA_DIR [--set NAME=VALUE ...] [--out PATH | --json PATH] [--show N]
 
-DATA_DIR holds the recommender's Parquet tables. The result is written as Parquet to
-PATH when given, otherwise its first N rows are printed. The session is taken from
+DATA_DIR holds the recommender's Parquet tables, or the files of a job that reads files.
+``--set`` passes a value to the job, such as ``--set q=Station`` to search_titles. The
+result is written as Parquet or JSON lines to PATH when given, otherwise its first N rows
+are printed. The session is taken from
 spark-submit (or built locally); set spark.checkpoint.dir to shared storage on a
 cluster.
 """
@@ -11,8 +13,12 @@ cluster.
 from __future__ import annotations
 
 import argparse
+import inspect
+from collections.abc import Callable
 
-from cinerank.plans import catalog, feed, model, recommend, words
+from cinerank.plans import answers, catalog, feed, model, recommend, words
+from cinerank.sources.dataset import import_dataset
+from cinerank.sources.json_lines import write_json_lines
 
 JOBS = {
     "clean_ratings": feed.clean_ratings,
@@ -50,14 +56,39 @@ JOBS = {
     "unrated_candidates": recommend.unrated_candidates,
     "rate_and_refresh": recommend.rate_and_refresh,
     "build_recommender": recommend.build_recommender,
+    "search_titles_clean": catalog.search_titles_clean,
+    "similar_movies": recommend.similar_movies,
+    "evaluate_top25": recommend.evaluate_top25,
+    "tune_small_fit_complete": model.tune_small_fit_complete,
+    "top_words_in_files": words.top_words_in_files,
+    "import_dataset": import_dataset,
+    "answer_requests": answers.answer_requests,
+    "answer_request": answers.answer_request,
 }
 
+READERS = {"int": int, "bool": {"true": True, "false": False}.__getitem__}
+
+
+def job_values(job: Callable, settings: list[str]) -> dict[str, object]:
+    """NAME=VALUE texts as keyword arguments of ``job``, typed by its signature."""
+    parameters = inspect.signature(job).parameters
+    values = {}
+    for setting in settings:
+        name, _, text = setting.partition("=")
+        if name not in parameters:
+            raise SystemExit(f"the job has no value {name!r}; it has {', '.join(list(parameters)[2:]) or 'none'}")
+        kind = str(parameters[name].annotation).split(" | ")[0]
+        values[name] = READERS.get(kind, str)(text)
+    return values
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m cinerank", description="Run one cinerank job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out")
+    parser.add_argument("--json")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -69,9 +100,11 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.sql.adaptive.enabled", "true")
         .getOrCreate()
     )
-    df = JOBS[args.job](spark, args.data_dir)
+    df = JOBS[args.job](spark, args.data_dir, **job_values(JOBS[args.job], args.set))
     if args.out:
         df.write.parquet(args.out)
+    elif args.json:
+        write_json_lines(df, args.json)
     else:
         df.show(args.show, truncate=False)
 

@@ -23,6 +23,13 @@ def tokenize(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def line_words(lines: DataFrame) -> DataFrame:
+    """One ``word`` row per token of the lines in ``value``; words never join across lines."""
+    return lines.select(F.explode(token_array(F.col("value"))).alias("token")).select(
+        word(F.col("token")).alias("word")
+    )
+
+
 def word_counts(tokens: DataFrame) -> DataFrame:
     """Number of tokens per lower-cased word; frequent words are pre-counted map-side."""
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))

@@ -82,8 +82,8 @@ def als_train(spark: SparkSession, data_dir: str, rank: int = 4, solver: str = "
     return A.factors_table(load_version(spark, root))
 
 
-def _train_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    parts = split_three_way(spark, data_dir)
+def _train_validation(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    parts = split_by_hash(ratings, THREE_WAY)
     train = parts.where(F.col("part") == "train").select("user_id", "movie_id", "rating")
     validation = parts.where(F.col("part") == "validation").select("user_id", "movie_id", "rating")
     return train, validation
@@ -91,7 +91,7 @@ def _train_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def predict_pairs(spark: SparkSession, data_dir: str, rank: int = 4) -> DataFrame:
     """Validation ratings scored by a model fit on the training part; unseen ids dropped."""
-    train, validation = _train_validation(spark, data_dir)
+    train, validation = _train_validation(load_clean(spark, data_dir))
     factors = A.fit(train, A.AlsParams(rank=rank))
     return S.score_pairs(validation, factors.users, factors.movies).select(
         "user_id", "movie_id", "rating", "prediction"
@@ -107,14 +107,14 @@ def choose_rank(results: list[tuple[int, int, int, float | None]]) -> int:
     return min(valid)[2]
 
 
-def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS, parallelism: int = 1) -> DataFrame:
-    """Fit each rank on the training part and measure it on the validation part.
+def compute_tuning(ratings: DataFrame, ranks=RANKS, parallelism: int = 1) -> DataFrame:
+    """Fit each rank on the training part of ``ratings`` and measure it on the validation part.
 
     ``parallelism`` fits that many ranks at once from separate threads (Spark runs
     their jobs side by side); the factors do not depend on it, and the errors only in
     the last bits of their distributed sums.
     """
-    train, validation = _train_validation(spark, data_dir)
+    train, validation = _train_validation(ratings)
     train = train.persist()
     validation = validation.persist()
 
@@ -134,12 +134,12 @@ def compute_tuning(spark: SparkSession, data_dir: str, ranks=RANKS, parallelism:
     validation.unpersist()
     best = choose_rank(results)
     rows = [(r, ns, nd, e, r == best) for r, ns, nd, e in results]
-    return spark.createDataFrame(rows, TUNING_SCHEMA)
+    return ratings.sparkSession.createDataFrame(rows, TUNING_SCHEMA)
 
 
 def tune_rank(spark: SparkSession, data_dir: str, parallelism: int = 1) -> DataFrame:
     """Validation RMSE of ranks 4, 8 and 12, with the chosen rank marked; the result is stored."""
-    table = compute_tuning(spark, data_dir, RANKS, parallelism)
+    table = compute_tuning(load_clean(spark, data_dir), RANKS, parallelism)
     save_table_version(table, fitted_folder(spark, data_dir, "tuning"))
     return table
 
@@ -154,10 +154,9 @@ def best_rank(spark: SparkSession, data_dir: str) -> int:
     return int(row["rank"])
 
 
-def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error of the tuned rank fit on 70% of the clean ratings and measured on the other 30%."""
-    rank = best_rank(spark, data_dir)
-    parts = split_holdout(spark, data_dir)
+def evaluate_rank(ratings: DataFrame, rank: int) -> DataFrame:
+    """Error of ``rank`` fit on 70% of ``ratings`` and measured on the other 30%."""
+    parts = split_by_hash(ratings, HOLDOUT)
     train = parts.where(F.col("part") == "train").select("user_id", "movie_id", "rating")
     test = parts.where(F.col("part") == "test").select("user_id", "movie_id", "rating")
     factors = A.fit(train, A.AlsParams(rank=rank))
@@ -165,6 +164,24 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select(F.lit(rank).cast("int").alias("rank"), "n_scored", "n_dropped", "rmse")
 
 
+def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of the tuned rank fit on 70% of the clean ratings and measured on the other 30%."""
+    return evaluate_rank(load_clean(spark, data_dir), best_rank(spark, data_dir))
+
+
+def tune_small_fit_complete(spark: SparkSession, data_dir: str, tuning_dir: str) -> DataFrame:
+    """Choose the rank on the ratings in ``tuning_dir``, then fit and evaluate it on those in ``data_dir``.
+
+    One row per fit: ``tune_<rank>`` for each rank tried, and ``final``.
+    """
+    tuning = compute_tuning(load_clean(spark, tuning_dir))
+    rank = tuning.where("is_best").first()["rank"]
+    figures = ["rank", "n_scored", "n_dropped", "rmse"]
+    tried = tuning.select(F.concat(F.lit("tune_"), F.col("rank").cast("string")).alias("step"), *figures)
+    final = evaluate_rank(load_clean(spark, data_dir), rank)
+    return tried.unionByName(final.select(F.lit("final").alias("step"), *figures))
+
+
 def serving_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ratings_with_profiles(load_clean(spark, data_dir), load_profile_ratings(spark, data_dir))
 
@@ -198,8 +215,12 @@ def predict_rating_for_movie(spark: SparkSession, data_dir: str, user_id: int =
 
 def predict_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged predicted-rating request answered with the serving model."""
-    model = serving_model(spark, data_dir)
     requests = read_table(spark, data_dir, "api_requests").where(F.col("route") == PREDICT_ROUTE)
+    return answer_predictions(requests, serving_model(spark, data_dir))
+
+
+def answer_predictions(requests: DataFrame, model: A.Factors) -> DataFrame:
+    """Predictions for ``request_id, user_id, arg`` rows; malformed or unknown ids give no row."""
     pairs = requests.select("request_id", "user_id", id_from_text(F.col("arg")).alias("movie_id")).where(
         F.col("movie_id").isNotNull()
     )

@@ -8,13 +8,14 @@ the 25 highest predictions, ties broken by the smaller movie id, with positions
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinerank.functions.parse import id_from_text, stars_from_text
 from cinerank.operators import als as A
 from cinerank.operators import ratings as R
+from cinerank.operators import similar
 from cinerank.operators.topk import top_k_per_user, unrated_pairs
 from cinerank.plans import model as M
 from cinerank.plans.feed import load_clean, load_profile_ratings, load_supported
@@ -175,6 +176,42 @@ def build_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each supported movie, the ten movies whose raters overlap most with its own."""
+    return similar.similar_movies(load_clean(spark, data_dir), load_supported(spark, data_dir))
+
+
+def popular_lists(train: DataFrame, supported: DataFrame) -> DataFrame:
+    """For every user, the most-rated supported movies that the user has not rated."""
+    # A movie's score is its negated place by number of ratings, so lists come from the
+    # same ranking as a model's. The window sorts one row per catalog movie.
+    place = F.row_number().over(Window.orderBy(F.desc("n_ratings"), "movie_id"))
+    movies = supported.select("movie_id", F.array(-place.cast("double")).alias("features"))
+    users = train.select("user_id").distinct().select("user_id", F.array(F.lit(1.0)).alias("features"))
+    return ranked_lists(users, movies, supported, train)
+
+
+def evaluate_top25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well users like the movies listed for them, measured on ratings held out of training.
+
+    One row compares the model's lists with lists of the most-rated movies: held-out
+    ratings that fall on a listed movie, and their mean.
+    """
+    parts = materialize(M.split_holdout(spark, data_dir).select("user_id", "movie_id", "rating", "part"), "holdout")
+    train = parts.where(F.col("part") == "train").drop("part")
+    supported = materialize(R.supported_movies(R.movie_stats(train), read_table(spark, data_dir, "movies")), "supported")
+    model = A.fit(train, A.AlsParams(rank=M.best_rank(spark, data_dir)))
+    users = train.select("user_id").distinct()
+    test = parts.where(F.col("part") == "test").join(users, "user_id", "left_semi")
+    for name, lists in (("popular", popular_lists(train, supported)),
+                        ("model", ranked_lists(model.users, model.movies, supported, train))):
+        test = test.join(lists.select("user_id", "movie_id", F.lit(True).alias(name)), ["user_id", "movie_id"], "left")
+    figures = [F.count(F.lit(1)).alias("n_test")]
+    for name in ("popular", "model"):
+        figures += [F.count(name).alias(f"{name}_hits"), F.avg(F.when(F.col(name), F.col("rating"))).alias(f"{name}_rating")]
+    return test.agg(*figures).select(F.lit(users.count()).cast("bigint").alias("n_users"), "*")
+
+
 # SQL statements of the results (DuckDB dialect) for the candidate pairs of questionnaire users.
 
 def _unrated_candidates_sql() -> str:
@@ -191,3 +228,45 @@ WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.user_id = u.user_id AND r.movie_id = s
 
 
 UNRATED_CANDIDATES_SQL = _unrated_candidates_sql()
+
+
+def _similar_movies_sql() -> str:
+    from cinerank.plans.feed import CLEAN_FEED_SQL, SUPPORTED_MOVIES_SQL
+
+    return f"""
+WITH s AS (SELECT movie_id, title FROM ({SUPPORTED_MOVIES_SQL})),
+a AS (SELECT DISTINCT user_id, movie_id FROM ({CLEAN_FEED_SQL}) WHERE movie_id IN (SELECT movie_id FROM s)),
+z AS (SELECT movie_id, count(*) AS n FROM a GROUP BY 1),
+c AS (SELECT x.movie_id, y.movie_id AS similar_movie_id, count(*) AS n_common
+      FROM a x JOIN a y ON x.user_id = y.user_id AND x.movie_id <> y.movie_id GROUP BY 1, 2),
+r AS (SELECT c.*, n_common / (p.n + q.n - n_common) AS similarity
+      FROM c JOIN z p ON p.movie_id = c.movie_id JOIN z q ON q.movie_id = similar_movie_id)
+SELECT r.movie_id, row_number() OVER (PARTITION BY r.movie_id ORDER BY similarity DESC, similar_movie_id)::INT AS position,
+       similar_movie_id, title, n_common, similarity
+FROM r JOIN s ON s.movie_id = similar_movie_id QUALIFY position <= 10
+"""
+
+
+SIMILAR_MOVIES_SQL = _similar_movies_sql()
+
+
+def _popular_hits_sql() -> str:
+    from cinerank.plans.model import SPLIT_HOLDOUT_SQL
+
+    return f"""
+WITH p AS ({SPLIT_HOLDOUT_SQL}),
+t AS (SELECT * FROM p WHERE part = 'train'),
+u AS (SELECT DISTINCT user_id FROM t),
+s AS (SELECT movie_id, count(*) AS n FROM t JOIN movies USING (movie_id) GROUP BY 1 HAVING count(*) >= 25),
+l AS (SELECT u.user_id, s.movie_id FROM u, s
+      WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = u.user_id AND t.movie_id = s.movie_id)
+      QUALIFY row_number() OVER (PARTITION BY u.user_id ORDER BY n DESC, s.movie_id) <= 25)
+SELECT (SELECT count(*) FROM u) AS n_users, count(*) AS n_test, count(l.movie_id) AS popular_hits,
+       avg(rating) FILTER (WHERE l.movie_id IS NOT NULL) AS popular_rating
+FROM p JOIN u USING (user_id) LEFT JOIN l ON l.user_id = p.user_id AND l.movie_id = p.movie_id
+WHERE part = 'test'
+"""
+
+
+#: The columns of ``evaluate_top25`` that do not depend on a fitted model.
+POPULAR_HITS_SQL = _popular_hits_sql()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinerank.operators import words as W
+from cinerank.sources.csv_files import read_lines
 from cinerank.sources.tables import read_table
 
 
@@ -23,6 +24,11 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return W.top_words(word_counts(spark, data_dir), k)
 
 
+def top_words_in_files(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent lower-cased words of a text file, or of all text files in a folder."""
+    return W.top_words(W.word_counts(W.line_words(read_lines(spark, path))), k)
+
+
 # SQL statements of the results (DuckDB dialect). DuckDB's lower() has no final-sigma rule and keeps
 # dotted capital I as a plain i, so the SQL spells those two mappings out: a capital
 # sigma after a letter and not before one becomes a final sigma, and U+0130 becomes

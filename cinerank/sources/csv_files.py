@@ -52,14 +52,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_records(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    """Text files as one ``value`` row per line that is not blank, without each file's first one if ``header``.
+
+    The CSV reader knows where a file starts, also when a large file is read in parts. A
+    separator that text does not hold leaves each line in one piece.
+    """
+    rows = (
+        spark.read.schema("value string, _raw string").option("header", header).option("enforceSchema", True)
+        .option("sep", "\u0001").option("quote", "").option("columnNameOfCorruptRecord", "_raw").csv(path)
+    )
+    return rows.select(F.coalesce("_raw", "value").alias("value"))
+
+
 def parse_ratings_lines(lines: DataFrame) -> DataFrame:
-    """Type the lines of ratings CSV files: the typed columns plus ``reason`` (null when valid).
+    """Type the lines of ratings CSV files whose header lines, wherever they occur, are neither rows nor rejects."""
+    return type_ratings_lines(lines.where(F.col("value") != F.lit(RATINGS_HEADER)))
+
+
+def type_ratings_lines(data: DataFrame) -> DataFrame:
+    """The typed columns of ratings lines plus ``reason`` (null when valid).
 
-    Header lines, wherever they occur, are removed and are neither rows nor rejects.
     A line is valid when userId and movieId are integers, rating is a finite number
     from 0.5 to 5 and timestamp is empty or an integer (epoch seconds).
     """
-    data = lines.where(F.col("value") != F.lit(RATINGS_HEADER))
     typed = F.from_csv(F.col("value"), RATINGS_CSV_DDL, {"mode": "PERMISSIVE", "nanValue": "NaN"})
     raw = F.split(F.col("value"), ",", -1)
     parsed = data.select("value", typed.alias("t"), raw.alias("f"))
@@ -85,14 +101,20 @@ def parse_ratings_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_ratings_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
-    """Read header-led ratings CSV files into the typed ratings table under ``out_dir``.
+def ingest_ratings_csv(spark: SparkSession, path: str, out_dir: str, header: bool | None = None) -> DataFrame:
+    """Read ratings CSV files into the typed ratings table under ``out_dir``.
+
+    ``header`` says whether each file starts with a header line; None drops header lines
+    by their text, wherever they occur.
 
     One pass over the files writes both outputs as partitions of ``out_dir/lines``:
     ``status=valid`` holds the typed rows (raw line dropped) and ``status=rejected``
     the raw line with its reason. The returned table is the valid partition read back.
     """
-    parsed = parse_ratings_lines(read_lines(spark, path))
+    if header is None:
+        parsed = parse_ratings_lines(read_lines(spark, path))
+    else:
+        parsed = type_ratings_lines(read_records(spark, path, header))
     rejected = F.col("reason").isNotNull()
     out = parsed.select(
         F.when(rejected, F.col("line")).alias("line"),
@@ -115,11 +137,16 @@ def _read_lines_with(spark: SparkSession, out_dir: str, status: str) -> DataFram
     return spark.read.schema(schema).parquet(f"{out_dir}/lines").where(F.col("status") == status)
 
 
-def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Catalog CSV files (RFC 4180 quoting, header line first) with a ``_raw`` column for corrupt lines."""
+def read_movies_csv(spark: SparkSession, path: str, header: bool = True, multi_line: bool = False) -> DataFrame:
+    """Catalog CSV files (RFC 4180 quoting) with a ``_raw`` column for corrupt lines.
+
+    ``header`` says whether each file starts with a header line. ``multi_line`` lets quoted
+    fields hold line breaks; each file is then read by one task.
+    """
     return (
         spark.read.schema(MOVIES_CSV_SCHEMA)
-        .option("header", True)
+        .option("header", header)
+        .option("multiLine", multi_line)
         .option("enforceSchema", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -130,14 +157,15 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def ingest_movies_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+def ingest_movies_csv(spark: SparkSession, path: str, out_dir: str, header: bool = True,
+                      multi_line: bool = False) -> DataFrame:
     """Read catalog CSV files into the typed catalog table under ``out_dir``.
 
     Titles keep commas, quotes, blanks and Unicode. Lines that do not parse (such as
     a header repeated inside a file, or a non-integer id) or have no id go to ``out_dir/rejects``
     with the raw line.
     """
-    rows = read_movies_csv(spark, path).persist()
+    rows = read_movies_csv(spark, path, header, multi_line).persist()
     unmark = [F.when(F.col(c) == QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c) for c in ("title", "genres")]
     line = F.coalesce("_raw", F.to_csv(F.struct("movie_id", *unmark)))
     rows.where(F.col("_raw").isNotNull() | F.col("movie_id").isNull()).select(line.alias("line")).write.parquet(f"{out_dir}/rejects")
