@@ -67,8 +67,9 @@ def test_word_count_law(spark, sf01):
 def test_tuning_does_not_depend_on_parallelism(spark, sf01):
     from cinerank.plans.model import compute_tuning
 
-    one = compute_tuning(spark, sf01, (4, 8), 1).collect()
-    two = compute_tuning(spark, sf01, (4, 8), 2).collect()
+    ratings = feed.load_clean(spark, sf01)
+    one = compute_tuning(ratings, (4, 8), 1).collect()
+    two = compute_tuning(ratings, (4, 8), 2).collect()
     # The error is a distributed sum, so only its last bits may differ.
     assert [(r["rank"], r["n_scored"], r["n_dropped"], r["is_best"]) for r in one] == \
         [(r["rank"], r["n_scored"], r["n_dropped"], r["is_best"]) for r in two]
