@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.llm import near_duplicates, nearest, packing, quality_model, quality_rules, repeated_text, source_mix, token_files, url_filter
+from cinerank.llm import near_duplicates, nearest, packing, quality_model, quality_rules, repeated_text, source_mix, token_counts, token_files, url_filter
 from cinerank.llm.id_codec import decode_ids, encode_ids
 from cinerank.llm.suffix_sort import repeated_starts
 from cinerank.llm.tokens import encode_column, tokenizer_path
@@ -114,6 +114,28 @@ def test_token_files_read_back(spark, docs, scratch):
     assert zlib.crc32(next(r["ids"] for r in rows if r["doc_id"] == 18)) == zlib.crc32(ids.astype("<u4").tobytes())
 
 
+def test_flat_files_give_token_counts(spark, docs, scratch):
+    path = tokenizer_path("word_bpe_49k.json")
+    token_counts.write_flat_files(docs.orderBy("doc_id", "text"), f"{scratch}/flat", path, token_counts.END_OF_TEXT)
+    token_files.write_token_files(docs, f"{scratch}/files", path, token_counts.END_OF_TEXT)
+    expected = [(r["start"], r["n_tokens"]) for r in token_files.read_token_files(spark, f"{scratch}/files").orderBy("start").collect()]
+    for block_ids in (7, 1 << 20):
+        rows = token_counts.count_tokens(spark, f"{scratch}/flat", token_counts.END_OF_TEXT, block_ids=block_ids).orderBy("position").collect()
+        assert [r["position"] for r in rows] == list(range(docs.count()))
+        assert [(r["start"], r["n_tokens"]) for r in rows] == expected
+    in_text = int(encode_column(path, pa.array(["one"]))[0][0])
+    with pytest.raises(Exception, match="stands for text"):
+        token_counts.write_flat_files(docs.where("text = 'one'"), f"{scratch}/clash", path, in_text)
+
+
+@pytest.mark.parametrize("end_id", [0, 200])
+def test_token_counts_across_files(spark, scratch, end_id):
+    for name, ids in {"9": [5, 5, end_id, 7], "10": [256, 512], "11": [8, end_id, end_id, 6]}.items():
+        np.array(ids, "<u2").tofile(f"{scratch}/part-{name}")
+    rows = token_counts.count_tokens(spark, scratch, end_id, block_ids=3).orderBy("position").collect()
+    assert [tuple(r) for r in rows] == [(0, 0, 3), (1, 3, 5), (2, 8, 1), (3, 9, 1)]
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(600, 32)).round(3)
