@@ -37,7 +37,7 @@ HOST_RULES = (
     HostRule("org", "/", "allow"),
     HostRule("example.org", "/es/", "block"),
     HostRule("example.org", "/en/1", "block"),
-    HostRule("com", "/fr", "allow"),
+    HostRule("com", "/fr/", "allow"),
     HostRule("com", "/de/", "block"),
 )
 

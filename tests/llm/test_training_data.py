@@ -159,6 +159,12 @@ def test_url_rules_and_learned_verdicts(spark):
     assert found[4][2] == "block" and found[6][2] == "allow"
 
 
+def test_rule_path_ends_with_its_folder(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/free-spins"), (2, "http://a.com/fr/1")], "page_id long, url string")
+    rules = {r["page_id"]: r["rule"] for r in url_filter.judge_urls(pages.withColumn("html", F.lit("")).cache()).collect()}
+    assert rules == {1: None, 2: "com/fr/"}
+
+
 def test_quality_scores_on_held_out_labels(spark, sf01):
     scores = quality_model.document_quality_scores(spark, sf01)
     both = scores.where("held_out").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
