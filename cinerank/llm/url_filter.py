@@ -3,7 +3,8 @@
 Host names glue words together (``bestcasinogames.example``). A unigram Viterbi pass cuts
 each distinct name into its likeliest words, with word counts from the pages themselves.
 Multinomial naive Bayes then weighs the words of host and path. Its block examples are
-the URLs that hold one of the given words; it carries over to the words that go with them.
+the URLs that hold one of the given words, and those whose page's text is full of them; it
+carries over to the words that go with them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,14 @@ from cinerank.operators.common import bounded_broadcast
 LONGEST_WORD = 20
 BROADCAST_WORDS = 200_000
 
-BLOCK_WORDS = ("ads", "adult", "bet", "casino", "escort", "gambling", "poker", "porn", "sex", "spam", "torrent", "track", "tracker", "warez", "xxx")
+BLOCK_WORDS = (
+    *("bet", "bets", "betting", "casino", "casinos", "gamble", "gambling", "jackpot", "jackpots", "poker", "roulette"),
+    *("adult", "escort", "escorts", "porn", "porno", "sex", "xxx"),
+    *("cialis", "pill", "pills", "viagra"),
+    *("ads", "spam", "torrent", "torrents", "track", "tracker", "trackers", "warez"),
+)
+#: A text is full of block words where it holds this many, and one in so many of its words is one.
+TEXT_BLOCK_WORDS, TEXT_BLOCK_SHARE = 3, 50
 
 
 class HostRule(NamedTuple):
@@ -61,10 +69,21 @@ def matching_rule(host: Column, path: Column, rules: Sequence[HostRule] = HOST_R
     return F.coalesce(*[F.when(f, F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))) for f, r in zip(fits, longest_first, strict=True)])
 
 
+def text_words(html: Column) -> Column:
+    """The words of a page's visible text, in lower case."""
+    visible = F.regexp_replace(html, r"(?s)<script.*?</script>|<style.*?</style>|<[^>]*>", " ")
+    return F.regexp_extract_all(F.lower(visible), F.lit(r"\p{L}+"), F.lit(0))
+
+
+def full_of_block_words(words: Column, block_words: Sequence[str]) -> Column:
+    """Whether block words are frequent among ``words``; single mentions do not count."""
+    found = F.size(F.filter(words, lambda w: w.isin(*block_words)))
+    return F.coalesce((found >= TEXT_BLOCK_WORDS) & (found * TEXT_BLOCK_SHARE >= F.size(words)), F.lit(False))
+
+
 def word_counts(html: Column, pages: DataFrame) -> DataFrame:
     """How often each word of up to ``LONGEST_WORD`` letters stands in the pages' text."""
-    visible = F.regexp_replace(html, r"(?s)<script.*?</script>|<style.*?</style>|<[^>]*>", " ")
-    words = pages.select(F.explode(F.regexp_extract_all(F.lower(visible), F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+    words = pages.select(F.explode(text_words(html)).alias("word"))
     return words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
 
 
@@ -106,7 +125,7 @@ def split_names(names: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def url_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
-    """``urls`` (host, path) with ``words``: those of the split host, then of the path.
+    """``urls`` (host, path and others) with ``words``: those of the split host, then of the path.
     Digits count as one word ``0``."""
     hosts = urls.select("host").distinct()
     names = hosts.select("host", F.posexplode(F.regexp_extract_all("host", F.lit(r"\p{L}+|\p{N}+"), F.lit(0))).alias("place", "name"))
@@ -116,13 +135,14 @@ def url_words(urls: DataFrame, counts: DataFrame) -> DataFrame:
     in_path = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+|\p{N}+"), F.lit(0))
     in_path = F.transform(in_path, lambda w: F.when(w.rlike(r"\p{N}"), "0").otherwise(w))
     none = F.array().cast("array<string>")
-    return urls.join(by_host, "host", "left").select("host", "path", F.concat(F.coalesce("host_words", none), in_path).alias("words"))
+    return urls.join(by_host, "host", "left").select(*urls.columns, F.concat(F.coalesce("host_words", none), in_path).alias("words"))
 
 
 def learned_verdicts(urls: DataFrame, counts: DataFrame, block_words: Sequence[str] = BLOCK_WORDS) -> DataFrame:
-    """(host, path, learned) for each distinct URL: ``block`` where its words speak more for
+    """(host, path, learned) for each of the distinct ``urls`` (host, path, and ``full``: whether
+    a page's text there is full of block words): ``block`` where its words speak more for
     the block examples than for the others, by naive Bayes with add-one smoothing."""
-    marked = F.arrays_overlap("words", F.array(*[F.lit(w) for w in block_words]))
+    marked = F.col("full") | F.arrays_overlap("words", F.array(*[F.lit(w) for w in block_words]))
     worded = written(url_words(urls, counts).withColumn("blocked", marked.cast("long")), "url-words")
     tokens = worded.select("host", "path", "blocked", F.explode("words").alias("word"))
     seen = tokens.groupBy("word").agg(F.sum("blocked").alias("bad"), F.sum(1 - F.col("blocked")).alias("good"))
@@ -153,7 +173,9 @@ def judge_urls(
     parsed = pages.select(F.col(id_column), url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = parsed.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     counts = written(word_counts(F.col(html_column), pages), "word-counts")
-    learned = learned_verdicts(parsed.select("host", "path").distinct(), counts, block_words)
+    texts = pages.select(url_host(url).alias("host"), url_path(url).alias("path"), text_words(F.col(html_column)).alias("text"))
+    full = F.max(full_of_block_words(F.col("text"), block_words)).alias("full")
+    learned = learned_verdicts(texts.groupBy("host", "path").agg(full), counts, block_words)
     verdict = F.coalesce("fit.verdict", "learned", F.lit("allow"))
     return parsed.join(learned, ["host", "path"], "left").select(id_column, "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"))
 

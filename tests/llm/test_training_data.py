@@ -165,6 +165,15 @@ def test_rule_path_ends_with_its_folder(spark):
     assert rules == {1: None, 2: "com/fr/"}
 
 
+def test_block_examples_from_plurals_and_texts(spark):
+    """Made-up pages: hosts named by plurals, and one that only its text gives away."""
+    plain, slots = "<p>free cheap bets pills lucky spin garden news</p>", "<p>casino poker jackpot bonus</p>"
+    rows = [(1, "http://free-bets.net/a", plain), (2, "http://cheap-pills.net/a", plain), (3, "http://lucky-spin.net/a", slots), (4, "http://lucky-spin.net/b", slots)]
+    rows += [(i, f"http://garden-news.net/{chr(92 + i)}", plain) for i in range(5, 12)]
+    found = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"] for r in found if r["verdict"] == "block"} == {1, 2, 3, 4}
+
+
 def test_quality_scores_on_held_out_labels(spark, sf01):
     scores = quality_model.document_quality_scores(spark, sf01)
     both = scores.where("held_out").join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
