@@ -3,7 +3,7 @@
 A tree gives every vector a long string of bits, each the side of a random plane, and
 keeps the strings sorted. A query finds the longest prefix it shares with any string in
 each tree; then all trees let go of one bit after another together, until the rows that
-still match are enough. Those candidates are scored exactly.
+still match are enough and hold as many other rows as are asked for. Those candidates are scored exactly.
 
 Rows are dealt into shards, each with a forest of its own, and queries into blocks; a task
 holds one of each, so both sides may grow.
@@ -52,22 +52,25 @@ class HashForest:
         sides = (vectors @ self.planes > 0).reshape(len(vectors), self.options.trees, self.options.bits)
         return (sides @ (1 << np.arange(self.options.bits - 1, -1, -1))).T
 
-    def candidates(self, queries: np.ndarray) -> list[np.ndarray]:
-        """For each query, the rows that share a long enough prefix in some tree."""
+    def candidates(self, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query, the rows that share a long enough prefix in some tree, without
+        those whose id is the query's ``own``: at least ``k``, or all there are."""
         strings, bits = self._strings(queries), self.options.bits
         low, high = np.zeros((2, *strings.shape), np.int64)
         open_ = np.arange(len(queries))
+        found = [np.empty(0, np.int64)] * len(queries)
         for free in range(bits + 1):
             for t, row in enumerate(self.sorted):
                 prefix = strings[t, open_] >> free << free
                 low[t, open_], high[t, open_] = np.searchsorted(row, prefix), np.searchsorted(row, prefix + (1 << free))
-            open_ = open_[(high - low)[:, open_].sum(0) < self.options.reach * len(self.vectors)]
-        found = []
-        for q in range(len(queries)):
-            hit = np.zeros(len(self.vectors), bool)
-            for order, a, b in zip(self.order, low[:, q].tolist(), high[:, q].tolist(), strict=True):
-                hit[order[a:b]] = True
-            found.append(np.flatnonzero(hit))
+            enough = (high - low)[:, open_].sum(0) >= self.options.reach * len(self.vectors)
+            for q in open_[enough | (free == bits)].tolist():
+                hit = np.zeros(len(self.vectors), bool)
+                for order, a, b in zip(self.order, low[:, q].tolist(), high[:, q].tolist(), strict=True):
+                    hit[order[a:b]] = True
+                rows = np.flatnonzero(hit)
+                found[q] = rows[ids[rows] != own[q]]
+            open_ = open_[[len(found[q]) < k for q in open_.tolist()]]
         return found
 
 
@@ -75,8 +78,8 @@ def best_matches(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     """Query id, row id and inner product of the ``k`` best candidates of each query other
     than its own row; equal products go to the smaller id."""
     out = [], [], []
-    for own, query, rows in zip(query_ids, queries, HashForest(vectors, options).candidates(queries), strict=True):
-        rows = rows[ids[rows] != own]
+    candidates = HashForest(vectors, options).candidates(queries, query_ids, ids, k)
+    for own, query, rows in zip(query_ids, queries, candidates, strict=True):
         if len(rows) > k:
             rough = vectors[rows] @ query
             rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9 * np.linalg.norm(query) * np.abs(vectors[rows]).max()]

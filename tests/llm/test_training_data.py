@@ -150,6 +150,15 @@ def test_neighbours_recall(spark):
     assert hits >= 0.9 * 300 and len(found) == 300
 
 
+@pytest.mark.parametrize(("rows", "copies"), [(5, 1), (25, 1), (40, 1), (500, 18)])
+def test_small_tables_give_all_neighbours(rows, copies):
+    vectors = np.random.default_rng(rows).normal(size=(rows, 64))
+    vectors[:copies] = vectors[0]
+    ids = np.arange(rows)
+    found = nearest.best_matches(ids, vectors, ids, vectors, 20, nearest.ForestOptions())
+    assert np.bincount(found[0].astype(int), minlength=rows).tolist() == [min(20, rows - 1)] * rows
+
+
 def test_url_rules_and_learned_verdicts(spark):
     rows = [(1, None), (2, "no scheme"), (3, "http://A.Example.ORG/es/1?x"), (4, "https://bestcasino.net/a"), (5, "http://x.org/b"), (6, "http://quiet.net/a")]
     pages = spark.createDataFrame([(i, u, "<p>best casino games best casino quiet quiet</p>") for i, u in rows], "page_id long, url string, html string")
