@@ -37,7 +37,10 @@ class CompressionBands:
         (4096, 1.3, 2.3),
         (8192, 1.3, 2.4),
         (16384, 1.3, 2.5),
-        (float("inf"), 1.3, 2.7),
+        (65536, 1.3, 2.7),
+        (262144, 1.3, 2.8),
+        (524288, 1.3, 2.95),
+        (float("inf"), 1.3, 3.1),
     )
     chunk_bytes: int = 2048
     chunk_band: tuple[float, float] = (1.2, 2.3)

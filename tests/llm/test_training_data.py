@@ -43,6 +43,15 @@ def test_rule_counts(docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_long_clean_text_is_kept():
+    """Made-up words in random order compress as well as 1 MB of German prose."""
+    rng = np.random.default_rng(1)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), int(rng.integers(2, 10)))) for _ in range(2000)]
+    text = " ".join(rng.choice(words, 1 << 18))[: 1 << 20]
+    judged = [quality_rules.judge(pa.array([t]), quality_rules.WordRules(), quality_rules.CompressionBands()).column("kept")[0].as_py() for t in (text, text[: 1 << 17] * 8)]
+    assert judged == [True, False]
+
+
 def test_mix_meets_budgets(docs):
     mixed = source_mix.mix_sources(docs, source_mix.word_count(F.col("text")), ["doc_id", "text"]).select("source", "mix.*").toPandas()
     assert len(mixed) == docs.count() and (mixed["taken"] <= 3 * mixed["size"]).all()
