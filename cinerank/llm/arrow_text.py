@@ -81,12 +81,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BY
         release_memory()
 
 
-def word_bounds(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, at: np.ndarray, solid: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of every word: a run of bytes other than space, tab, line feed,
-    vertical tab, form feed and carriage return. Words end where their row ends."""
+    vertical tab, form feed and carriage return, or of those marked in ``solid``. Words end
+    where their row ends."""
     if len(data) == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    solid = ~_IS_SPACE[data]
+    if solid is None:
+        solid = ~_IS_SPACE[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     rows = at[:-1][at[:-1] < at[1:]]
