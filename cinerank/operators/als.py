@@ -1,19 +1,18 @@
-"""Explicit-feedback matrix factorisation with Spark ML's ALS, and factor tables.
+"""Explicit-feedback matrix factorisation: parameters, fitted models, and their storage.
 
-A prediction is the dot product of a user vector and a movie vector. Each user vector
-solves ``(sum y_i y_i^T + lambda * n_u * I) x_u = sum r * y_i`` over the user's rows,
-repeats counted (weighted-lambda regularisation). No bias terms, non-negativity or
-clipping are used.
+A prediction is the dot product of a user vector and a movie vector. No bias terms,
+non-negativity or clipping are used. ``cinerank.operators.normal_equations`` does the work.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.operators.normal_equations import train
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -21,14 +20,6 @@ class AlsParams:
     max_iter: int = 10
     reg: float = 0.1
     seed: int = 5
-    # Block counts change the fitted factors for one seed, so they are not derived
-    # from the input.
-    blocks: int = 8
-    checkpoint_interval: int = 5
-    # One trainer at every size: "spark_ml" uses Spark ML's ALS. "aggregate" builds the
-    # normal equations with grouped aggregations, which spreads a movie holding a large
-    # share of the ratings over all tasks (see cinerank.operators.normal_equations).
-    solver: str = "spark_ml"
 
 
 @dataclass(frozen=True)
@@ -39,74 +30,10 @@ class Factors:
     movies: DataFrame
 
 
-def fit_als(ratings: DataFrame, params: AlsParams = AlsParams()) -> ALSModel:
-    """Fit ALS on ``user_id, movie_id, rating`` rows; every row counts, repeats included.
-
-    Ids must fit in 32 bits (Spark ML checks this). Intermediate factors are
-    checkpointed every ``checkpoint_interval`` iterations to the session's
-    checkpoint folder, so a lost executor does not replay the whole fit.
-    """
-    from cinerank.session import checkpoint_root
-
-    checkpoint_root(ratings.sparkSession)
-    als = ALS(
-        rank=params.rank,
-        maxIter=params.max_iter,
-        regParam=params.reg,
-        seed=params.seed,
-        numUserBlocks=params.blocks,
-        numItemBlocks=params.blocks,
-        implicitPrefs=False,
-        nonnegative=False,
-        userCol="user_id",
-        itemCol="movie_id",
-        ratingCol="rating",
-        coldStartStrategy="drop",
-        checkpointInterval=params.checkpoint_interval,
-    )
-    return als.fit(ratings.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating")))
-
-
-def factor_table(model: ALSModel) -> DataFrame:
-    """The model's vectors as ``side`` ('user' or 'movie'), ``id`` and ``features``."""
-    users = model.userFactors.select(F.lit("user").alias("side"), F.col("id").cast("bigint").alias("id"), "features")
-    movies = model.itemFactors.select(F.lit("movie").alias("side"), F.col("id").cast("bigint").alias("id"), "features")
-    return users.unionByName(movies)
-
-
-def user_factors(model: ALSModel) -> DataFrame:
-    return model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), "features")
-
-
-def movie_factors(model: ALSModel) -> DataFrame:
-    return model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
-
-
-def save_model(model: ALSModel, path: str) -> None:
-    model.write().save(path)
-
-
-def load_model(path: str) -> ALSModel:
-    return ALSModel.load(path)
-
-
-def _as_float(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key, F.col("features").cast("array<float>").alias("features"))
-
-
 def fit(ratings: DataFrame, params: AlsParams = AlsParams()) -> Factors:
-    """Fit a model with the configured solver and return its factor tables."""
-    if params.solver == "aggregate":
-        from cinerank.operators.normal_equations import fit_by_aggregation
-
-        users, movies = fit_by_aggregation(
-            ratings.select("user_id", "movie_id", "rating"), params.rank, params.reg, params.max_iter, params.seed
-        )
-        return Factors(_as_float(users, "user_id"), _as_float(movies, "movie_id"))
-    if params.solver != "spark_ml":
-        raise ValueError(f"unknown solver {params.solver!r}")
-    model = fit_als(ratings, params)
-    return Factors(user_factors(model), movie_factors(model))
+    """Fit a model on ``user_id, movie_id, rating`` rows; every row counts, repeats included."""
+    sides = train(ratings.select("user_id", "movie_id", "rating"), params.rank, params.reg, params.max_iter, params.seed)
+    return Factors(*[t.withColumn("features", F.col("features").cast("array<float>")) for t in sides])
 
 
 def factors_table(factors: Factors) -> DataFrame:

@@ -1,89 +1,181 @@
-"""Exact alternating-least-squares half steps as Spark aggregations.
-
-For every key (a user or a movie) the normal equations
-``(sum f f^T + lambda * n * I) x = sum r * f`` are built by one grouped aggregation
-over the ratings joined to the other side's vectors: the upper triangle of the Gram
-matrix, the right-hand side and the row count are plain sums, so Spark combines
-them map-side and a movie with a large share of all ratings costs one partial row per
-task. Each small system (rank x rank) is then solved in an Arrow-batched pandas UDF,
-many keys per call.
-
-This runs ALS from given starting vectors, which Spark ML's ALS does not accept,
-and is also a training path for heavily skewed ratings: Spark ML's ALS solves each
-movie inside one task of its item block, so a movie holding a large share of all
-ratings serialises there, while these aggregations split it across all tasks.
-Ordinary training uses ``cinerank.operators.als``.
+"""Alternating least squares on ratings that stay where they are.
+
+A user's vector solves ``(sum f f^T + lambda * n * I) x = sum r * f`` over the movies they
+rated, f being a movie's vector; a movie's vector solves the same over its raters.
+
+Ratings are dealt into blocks of users once and kept there. In each iteration a block
+
+1. receives the vectors of the movies rated in it, and of no others,
+2. solves its users, all at once,
+3. adds up, for each of its movies, what its users contribute to the movie's equation.
+
+These partial sums meet by movie. A movie that holds a tenth of all ratings therefore
+arrives as one row per block, never as its ratings. The rows' block numbers are also the
+routes on which its new vector goes back. Sums are taken in a fixed order, so reruns agree,
+and the number of blocks changes results only in their last bits.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cinerank.operators.common import bounded_broadcast, ship_by_value
+from cinerank.operators.common import ship_by_value
 from cinerank.sources.tables import materialize
 
-
-def _solver(rank: int, lam: float):
-    iu = np.triu_indices(rank)
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def solve(gram: pd.Series, rhs: pd.Series, n: pd.Series) -> pd.Series:
-        if len(gram) == 0:
-            return pd.Series([], dtype=object)
-        g = np.stack([np.asarray(v, dtype=np.float64) for v in gram])
-        b = np.stack([np.asarray(v, dtype=np.float64) for v in rhs])
-        a = np.zeros((len(g), rank, rank))
-        a[:, iu[0], iu[1]] = g
-        a[:, iu[1], iu[0]] = g
-        a += (lam * n.to_numpy(dtype=np.float64))[:, None, None] * np.eye(rank)
-        x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
-        return pd.Series(list(x))
-
-    return solve
-
-
-def _by_user(ratings: DataFrame) -> tuple[DataFrame, int]:
-    # Ratings are hash-partitioned by user once and kept: the user half step then
-    # aggregates without moving any rating, and the movie half step moves only the
-    # user vectors (co-partitioned the same way) and map-side-combined partial sums.
-    # The cache is built right away: its partitioning is known to the planner only
-    # once it exists, and every half step after that reuses it.
-    n = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cached = ratings.select("user_id", "movie_id", "rating").repartition(n, "user_id").persist()
-    cached.count()
-    return cached, n
-
-
-def solve_side(ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int, lam: float,
-               max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """Solve the vectors of ``key`` against the fixed vectors of ``other``.
-
-    ``ratings`` holds ``key, other, rating`` rows (repeats count); ``fixed`` holds
-    ``other, features``. Returns ``key, features`` (double) for every key with at
-    least one row whose ``other`` has a vector. The fixed vectors are broadcast when
-    they number at most ``max_broadcast_rows`` (movie vectors are catalog-sized), so
-    the ratings stay where they are; larger sides are joined by Spark's shuffle join.
+#: Distinct (user, movie) pairs a partition of ratings holds at most, on average.
+PAIRS_PER_PARTITION = 2_000_000
+#: Blocks per partition, so that partitions come out even.
+BLOCKS_PER_PARTITION = 4
+#: Iterations between written states; a lost executor repeats at most so many.
+WRITE_EVERY = 5
+
+ROUTED = "block int, movie_id long, features array<double>, first boolean"
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy()
+
+
+def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
+    column = column.combine_chunks()
+    flat = column.flatten() if isinstance(column, pa.ListArray) else pa.concat_arrays([c.flatten() for c in column.chunks])
+    return flat.to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, np.ascontiguousarray(values, np.float64).ravel())
+
+
+def equation_sums(vectors: np.ndarray, n: np.ndarray, total: np.ndarray, key: np.ndarray, n_keys: int) -> np.ndarray:
+    """Per key: the upper triangle of ``sum n f f^T``, then ``sum total * f``, then ``sum n``."""
+    rank = vectors.shape[1]
+    add = lambda weights: np.bincount(key, weights, n_keys)
+    columns = np.ascontiguousarray(vectors.T)
+    products = [add(n * columns[i] * columns[j]) for i in range(rank) for j in range(i, rank)]
+    return np.stack([*products, *[add(total * c) for c in columns], add(n)], axis=1)
+
+
+def solved(sums: np.ndarray, rank: int, lam: float) -> np.ndarray:
+    """The vector of each row of ``equation_sums``."""
+    upper = np.triu_indices(rank)
+    gram = np.zeros((len(sums), rank, rank))
+    gram[:, upper[0], upper[1]] = gram[:, upper[1], upper[0]] = sums[:, : len(upper[0])]
+    gram += (lam * sums[:, -1])[:, None, None] * np.eye(rank)
+    return np.linalg.solve(gram, sums[:, -rank - 1 : -1, None])[:, :, 0]
+
+
+def _block_step(rank: int, lam: float, give_users: bool):
+    """The work of one block: its users' vectors, or its movies' partial sums."""
+
+    def run(ratings: pa.Table, movies: pa.Table) -> pa.Table:
+        known = _numbers(movies["movie_id"])
+        order = np.argsort(known)
+        known = known[order]
+        wanted = _numbers(ratings["movie_id"])
+        which = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
+        rated = known[which] == wanted if len(known) else np.zeros(len(wanted), bool)
+        which = which[rated]
+        n, total = _numbers(ratings["n"])[rated].astype(np.float64), _numbers(ratings["total"])[rated]
+        users, user = np.unique(_numbers(ratings["user_id"])[rated], return_inverse=True)
+        if len(users) == 0:
+            vectors = np.zeros((0, rank))
+        else:
+            vectors = solved(equation_sums(_matrix(movies["features"], rank)[order][which], n, total, user, len(users)), rank, lam)
+        if give_users:
+            return pa.table({"user_id": pa.array(users, pa.int64()), "features": _lists(vectors)})
+        sums = equation_sums(vectors[user], n, total, which, len(known))
+        block = ratings["block"][0].as_py() if len(ratings) else -1
+        met = sums[:, -1] > 0
+        return pa.table({"block": pa.array(np.full(met.sum(), block), pa.int32()), "movie_id": pa.array(known[met], pa.int64()), "sums": _lists(sums[met])})
+
+    return run
+
+
+def _movie_step(rank: int, lam: float):
+    """Solve the movies of a partition from their partial sums, and send each vector back to
+    every block that gave one."""
+    width = rank * (rank + 1) // 2 + rank + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if not held:
+            return
+        parts = pa.Table.from_batches(held)
+        movie, block = _numbers(parts["movie_id"]), _numbers(parts["block"])
+        order = np.lexsort((block, movie))
+        movie, block = movie[order], block[order]
+        first = np.concatenate([[True], movie[1:] != movie[:-1]])
+        sums = np.add.reduceat(_matrix(parts["sums"], width)[order], np.flatnonzero(first), axis=0)
+        vectors = solved(sums, rank, lam)[np.cumsum(first) - 1]
+        yield from pa.table({"block": block, "movie_id": movie, "features": _lists(vectors), "first": first}).to_batches(10_000)
+
+    return run
+
+
+class RatingBlocks:
+    """Ratings dealt into blocks of users, kept in memory or on the executors' disks.
+
+    Rows of the same user and movie are combined first, so no user has more rows than
+    there are movies.
     """
-    f = F.col("_f")
-    side = bounded_broadcast(fixed.select(other, F.col("features").alias("_f")), max_broadcast_rows)
-    joined = ratings.select(key, other, "rating").join(side, other)
-    iu = np.triu_indices(rank)
-    gram = [F.sum(f[int(i)] * f[int(j)]) for i, j in zip(*iu)]
-    rhs = [F.sum(F.col("rating") * f[j]) for j in range(rank)]
-    sums = joined.groupBy(key).agg(
-        F.array(*gram).alias("gram"), F.array(*rhs).alias("rhs"), F.count(F.lit(1)).alias("n")
-    )
-    solve = _solver(rank, lam)
-    return sums.select(key, solve("gram", "rhs", "n").alias("features"))
+
+    def __init__(self, ratings: DataFrame, rank: int, lam: float):
+        self.rank, self.lam = rank, lam
+        pairs = ratings.groupBy("user_id", "movie_id").agg(F.count("*").alias("n"), F.sum(F.col("rating").cast("double")).alias("total"))
+        pairs = materialize(pairs, "als-ratings")
+        cores = ratings.sparkSession.sparkContext.defaultParallelism
+        self.partitions = max(cores, math.ceil(pairs.count() / PAIRS_PER_PARTITION))
+        block = F.pmod(F.xxhash64("user_id"), F.lit(self.partitions * BLOCKS_PER_PARTITION)).cast("int")
+        dealt = pairs.withColumn("block", block).repartition(self.partitions, "block")
+        self.table = dealt.sortWithinPartitions("block", "user_id", "movie_id").persist()
+        # The planner knows how a kept table is dealt only once it exists.
+        self.table.count()
+
+    def routed(self, movies: DataFrame) -> DataFrame:
+        """``movies`` (movie_id, features), each sent to the blocks in which it is rated."""
+        routes = self.table.select(*[F.col(c).alias(c) for c in ("block", "movie_id")]).distinct()
+        return routes.join(movies.select("movie_id", F.col("features").cast("array<double>").alias("features")), "movie_id")
+
+    def _with(self, movies: DataFrame, give_users: bool, schema: str) -> DataFrame:
+        vectors = movies.select("block", "movie_id", "features").repartition(self.partitions, "block")
+        step = _block_step(self.rank, self.lam, give_users)
+        return self.table.groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(step, schema)
+
+    def users(self, movies: DataFrame) -> DataFrame:
+        """The vectors of all users who rated one of the routed ``movies``."""
+        return self._with(movies, True, "user_id long, features array<double>")
+
+    def next_movies(self, movies: DataFrame) -> DataFrame:
+        """Solve the users against ``movies``, then the movies against them; routed again."""
+        sums = self._with(movies, False, "block int, movie_id long, sums array<double>")
+        return sums.repartition(self.partitions, "movie_id").mapInArrow(_movie_step(self.rank, self.lam), ROUTED)
+
+    def iterated(self, movies: DataFrame, iterations: int) -> DataFrame:
+        """Routed movie vectors after ``iterations``, written."""
+        for i in range(1, iterations + 1):
+            movies = self.next_movies(movies)
+            if i % WRITE_EVERY == 0 or i == iterations:
+                movies = materialize(movies, "als-movies")
+        return movies
+
+
+def solve_users(ratings: DataFrame, movies: DataFrame, rank: int, lam: float) -> DataFrame:
+    """The vector (user_id, features) of every user who rated one of ``movies`` (movie_id, features)."""
+    blocks = RatingBlocks(ratings, rank, lam)
+    users = materialize(blocks.users(blocks.routed(movies)), "als-users")
+    blocks.table.unpersist()
+    return users
 
 
 def seeded_vectors(ids: DataFrame, key: str, rank: int, seed: int) -> DataFrame:
-    """Deterministic start vectors: entries uniform in [0, 1) from a hash of (seed, id, j), scaled
-    to unit length, so a fit does not depend on partitioning."""
+    """Start vectors of unit length that depend on the seed and the id alone."""
     raw = [
         (F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.lit(j)), F.lit(1 << 30)).cast("double") / float(1 << 30))
         for j in range(rank)
@@ -93,49 +185,26 @@ def seeded_vectors(ids: DataFrame, key: str, rank: int, seed: int) -> DataFrame:
     return ids.select(key).distinct().select(key, F.transform(vec, lambda v: v / norm).alias("features"))
 
 
-def fit_by_aggregation(
-    ratings: DataFrame, rank: int = 4, lam: float = 0.1, iterations: int = 10, seed: int = 5,
-) -> tuple[DataFrame, DataFrame]:
-    """Train ALS with grouped aggregations from seeded user vectors.
+def train(ratings: DataFrame, rank: int = 4, lam: float = 0.1, iterations: int = 10, seed: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Vectors of all users and movies of ``ratings`` (user_id, movie_id, rating; repeats count).
 
-    Each iteration solves all movie vectors against the current user vectors, then all
-    user vectors against the new movie vectors, so the returned user vectors solve
-    their normal equations against the returned movie vectors exactly.
-    Returns ``(users, movies)`` as ``user_id, features`` and ``movie_id, features``.
-    """
-    ratings, n = _by_user(ratings)
-    users = materialize(seeded_vectors(ratings, "user_id", rank, seed), "als-users")
-    movies = None
-    for _ in range(iterations):
-        movies = materialize(
-            solve_side(ratings, users.repartition(n, "user_id"), "movie_id", "user_id", rank, lam), "als-movies"
-        )
-        users = materialize(solve_side(ratings, movies, "user_id", "movie_id", rank, lam), "als-users")
-    ratings.unpersist()
-    return users, movies
-
-
-def als_from_start(
-    ratings: DataFrame, movie_start: DataFrame, rank: int, lam: float = 0.1, iterations: int = 10,
-) -> tuple[DataFrame, DataFrame]:
-    """Run ALS iterations from given movie vectors (``movie_id, features``).
-
-    Each iteration solves all user vectors against the current movie vectors, then all
-    movie vectors against the new user vectors. Each half step is written once to the
-    session's checkpoint folder and read back, so the plan stays short and a lost
-    executor replays at most one half step.
-    Returns ``(users, movies)`` as ``user_id, features`` and ``movie_id, features``.
+    The user vectors solve their equations against the returned movie vectors.
     """
-    ratings, n = _by_user(ratings)
-    movies = movie_start
-    users = None
-    for _ in range(iterations):
-        users = materialize(solve_side(ratings, movies, "user_id", "movie_id", rank, lam), "als-users")
-        movies = materialize(
-            solve_side(ratings, users.repartition(n, "user_id"), "movie_id", "user_id", rank, lam), "als-movies"
-        )
-    ratings.unpersist()
-    return users, movies
+    blocks = RatingBlocks(ratings, rank, lam)
+    movies = blocks.iterated(blocks.routed(seeded_vectors(blocks.table, "movie_id", rank, seed)), iterations)
+    users = materialize(blocks.users(movies), "als-users")
+    blocks.table.unpersist()
+    return users, movies.where("first").select("movie_id", "features")
+
+
+def train_from(ratings: DataFrame, movies: DataFrame, rank: int, lam: float = 0.1, iterations: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The user and the movie vectors of the last of ``iterations`` that begin at ``movies``."""
+    blocks = RatingBlocks(ratings, rank, lam)
+    before = blocks.iterated(blocks.routed(movies), iterations - 1)
+    users = materialize(blocks.users(before), "als-users")
+    after = blocks.iterated(before, 1)
+    blocks.table.unpersist()
+    return users, after.where("first").select("movie_id", "features")
 
 
 ship_by_value(__name__)

@@ -16,9 +16,9 @@ from cinerank.operators import ratings as R
 from cinerank.operators import scoring as S
 from cinerank.operators.splits import HOLDOUT, THREE_WAY, split_by_hash, split_random
 from cinerank.plans.feed import load_clean, load_profile_ratings
-from cinerank.session import run_folder, store_folder
+from cinerank.session import store_folder
 from cinerank.sources.publish import mark_complete, newest_version, next_version, read_version, save_table_version
-from cinerank.sources.tables import read_table
+from cinerank.sources.tables import files_of, read_table
 
 RANKS = (4, 8, 12)
 PREDICT_ROUTE = "/predictedRatingForMovie"
@@ -47,16 +47,17 @@ def split_random_three_way(spark: SparkSession, data_dir: str, seed: int = 0) ->
     return split_random(load_clean(spark, data_dir), THREE_WAY, seed)
 
 
-def fitted_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The folder for what was fitted on the ratings and questionnaires as they are now.
+def fitted_folder(spark: SparkSession, data_dir: str, name: str, tables: tuple[str, ...] = ("movie_ratings",)) -> str:
+    """The folder for what was fitted on ``tables`` as they are now.
 
     Its name follows from their files' paths, sizes and times, so changed tables never
-    meet a model or rank fitted on older ones.
+    meet a model or rank fitted on older ones. A table that ``data_dir`` lacks counts as empty.
     """
-    paths = [f"{data_dir}/{table}.parquet" for table in ("movie_ratings", "profiles")]
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
-    state = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0]
-    return f"{store_folder(spark, data_dir, name)}/inputs={state}"
+    states = []
+    for table in tables:
+        files = files_of(spark, data_dir, table)
+        states.append(0 if files is None else files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()[0])
+    return f"{store_folder(spark, data_dir, name)}/inputs={'-'.join(map(str, states))}"
 
 
 def save_version(factors: A.Factors, root: str) -> int:
@@ -74,12 +75,24 @@ def load_version(spark: SparkSession, root: str) -> A.Factors | None:
     return None if version is None else A.load_factors(spark, f"{root}/version={version}")
 
 
-def als_train(spark: SparkSession, data_dir: str, rank: int = 4, solver: str = "spark_ml") -> DataFrame:
-    """Fit ALS on the clean ratings, save the model, and return its factor table."""
-    factors = A.fit(load_clean(spark, data_dir), A.AlsParams(rank=rank, solver=solver))
-    root = f"{run_folder(spark, 'als_train')}/model"
-    save_version(factors, root)
-    return A.factors_table(load_version(spark, root))
+def fit_clean_model(spark: SparkSession, data_dir: str, rank: int) -> A.Factors:
+    """Fit on the clean ratings and save the model as a new version."""
+    root = fitted_folder(spark, data_dir, f"clean_model/rank={rank}")
+    save_version(A.fit(load_clean(spark, data_dir), A.AlsParams(rank=rank)), root)
+    return load_version(spark, root)
+
+
+def clean_model(spark: SparkSession, data_dir: str, rank: int = 4) -> A.Factors:
+    """The newest saved model of the clean ratings, fitted first if none is saved."""
+    return load_version(spark, fitted_folder(spark, data_dir, f"clean_model/rank={rank}")) or fit_clean_model(spark, data_dir, rank)
+
+
+def als_train(spark: SparkSession, data_dir: str, rank: int = 4) -> DataFrame:
+    """Fit ALS on the clean ratings, save the model, and return its factor table.
+
+    Serving jobs reuse the model where nothing but clean ratings goes into theirs.
+    """
+    return A.factors_table(fit_clean_model(spark, data_dir, rank))
 
 
 def _train_validation(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -137,13 +150,17 @@ def compute_tuning(ratings: DataFrame, ranks=RANKS, parallelism: int = 1) -> Dat
     return ratings.sparkSession.createDataFrame(rows, TUNING_SCHEMA)
 
 
-def tune_rank(spark: SparkSession, data_dir: str, parallelism: int = 1) -> DataFrame:
-    """Validation RMSE of ranks 4, 8 and 12, with the chosen rank marked; the result is stored."""
-    table = compute_tuning(load_clean(spark, data_dir), RANKS, parallelism)
+def store_tuning(spark: SparkSession, data_dir: str, table: DataFrame) -> DataFrame:
+    """Keep a tuning result for later jobs over the same ratings."""
     save_table_version(table, fitted_folder(spark, data_dir, "tuning"))
     return table
 
 
+def tune_rank(spark: SparkSession, data_dir: str, parallelism: int = 1) -> DataFrame:
+    """Validation RMSE of ranks 4, 8 and 12, with the chosen rank marked; the result is stored."""
+    return store_tuning(spark, data_dir, compute_tuning(load_clean(spark, data_dir), RANKS, parallelism))
+
+
 def best_rank(spark: SparkSession, data_dir: str) -> int:
     """The stored tuned rank, tuning first if no result is stored yet."""
     root = fitted_folder(spark, data_dir, "tuning")
@@ -183,20 +200,34 @@ def tune_small_fit_complete(spark: SparkSession, data_dir: str, tuning_dir: str)
 
 
 def serving_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ratings, and questionnaire ratings where there are questionnaires."""
+    if files_of(spark, data_dir, "profiles") is None:
+        return load_clean(spark, data_dir).select("user_id", "movie_id", "rating", F.lit("feed").alias("source"))
     return R.ratings_with_profiles(load_clean(spark, data_dir), load_profile_ratings(spark, data_dir))
 
 
+def _serving_folder(spark: SparkSession, data_dir: str) -> str:
+    return fitted_folder(spark, data_dir, "serving_model", ("movie_ratings", "profiles"))
+
+
 def fit_serving_model(spark: SparkSession, data_dir: str) -> A.Factors:
     """Refit on clean ratings plus questionnaire ratings with the tuned rank and save it as a new version."""
-    factors = A.fit(serving_input(spark, data_dir), A.AlsParams(rank=best_rank(spark, data_dir)))
-    root = fitted_folder(spark, data_dir, "serving_model")
-    save_version(factors, root)
+    rank = best_rank(spark, data_dir)
+    if files_of(spark, data_dir, "profiles") is None:
+        return fit_clean_model(spark, data_dir, rank)
+    root = _serving_folder(spark, data_dir)
+    save_version(A.fit(serving_input(spark, data_dir), A.AlsParams(rank=rank)), root)
     return load_version(spark, root)
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> A.Factors:
-    """The newest saved serving model, fitted first if none is saved."""
-    return load_version(spark, fitted_folder(spark, data_dir, "serving_model")) or fit_serving_model(spark, data_dir)
+    """The newest saved serving model, fitted first if none is saved.
+
+    Without questionnaires it is the model of the clean ratings.
+    """
+    if files_of(spark, data_dir, "profiles") is None:
+        return clean_model(spark, data_dir, best_rank(spark, data_dir))
+    return load_version(spark, _serving_folder(spark, data_dir)) or fit_serving_model(spark, data_dir)
 
 
 def retrain_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from cinerank.operators.topk import top_k_per_user, unrated_pairs
 from cinerank.plans import model as M
 from cinerank.plans.feed import load_clean, load_profile_ratings, load_supported
 from cinerank.session import run_folder, store_folder
-from cinerank.sources.publish import publish, read_published
+from cinerank.sources.publish import newest_version, publish, read_published
 from cinerank.sources.tables import materialize, read_table, write_table
 
 TOP_K = 25
@@ -67,20 +67,18 @@ def demo_profile_rows(spark: SparkSession, stars: dict[int, float] = DEMO_STARS,
     return spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
 
 
-def recommend_with_profile(spark: SparkSession, data_dir: str, profile: DataFrame, rank: int,
-                           k: int = TOP_K):
-    """Refit on clean ratings plus ``profile`` and rank the profile user's unrated supported movies."""
-    clean = load_clean(spark, data_dir).select("user_id", "movie_id", "rating")
-    model = A.fit(clean.unionByName(profile), A.AlsParams(rank=rank))
+def recommend_with_profile(clean: DataFrame, supported: DataFrame, profile: DataFrame, rank: int, k: int = TOP_K):
+    """Refit on ``clean`` ratings plus ``profile`` and rank the profile user's unrated supported movies."""
+    model = A.fit(clean.select("user_id", "movie_id", "rating").unionByName(profile), A.AlsParams(rank=rank))
     user_ids = profile.select("user_id").distinct()
     users = model.users.join(user_ids, "user_id", "left_semi")
-    lists = ranked_lists(users, model.movies, load_supported(spark, data_dir), profile, k)
-    return lists, model
+    return ranked_lists(users, model.movies, supported, profile, k), model
 
 
 def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the demo profile as user -1, refit, and return its 25 best supported, unrated movies."""
-    lists, _ = recommend_with_profile(spark, data_dir, demo_profile_rows(spark), M.best_rank(spark, data_dir))
+    lists, _ = recommend_with_profile(load_clean(spark, data_dir), load_supported(spark, data_dir),
+                                      demo_profile_rows(spark), M.best_rank(spark, data_dir))
     return lists
 
 
@@ -99,6 +97,14 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, root, LIST_SCHEMA)
 
 
+def stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest published lists of all users, made first if none were ever published."""
+    root = store_folder(spark, data_dir, "recommendations")
+    if newest_version(spark, root) is None:
+        return recommend_all_users(spark, data_dir)
+    return read_published(spark, root, LIST_SCHEMA)
+
+
 def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """First lists for every questionnaire user, from the serving model."""
     model, rated, supported = _serving_parts(spark, data_dir)
@@ -119,13 +125,10 @@ def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_demo_stars(spark: SparkSession, data_dir: str) -> dict[int, float]:
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        rows = read_published(spark, store_folder(spark, data_dir, "demo_profile")).collect()
-        return {int(r["movie_id"]): float(r["stars"]) for r in rows} or dict(DEMO_STARS)
-    except (AnalysisException, FileNotFoundError):
+    root = store_folder(spark, data_dir, "demo_profile")
+    if newest_version(spark, root) is None:
         return dict(DEMO_STARS)
+    return {int(r["movie_id"]): float(r["stars"]) for r in read_published(spark, root).collect()}
 
 
 def rate_and_refresh(spark: SparkSession, data_dir: str, id_text: str = "1580", rating_text: str = "9") -> DataFrame:
@@ -145,7 +148,8 @@ def rate_and_refresh(spark: SparkSession, data_dir: str, id_text: str = "1580",
         [(DEMO_USER, int(m), float(s)) for m, s in stars.items()], "user_id bigint, movie_id bigint, stars double"
     )
     publish(profile_table, store_folder(spark, data_dir, "demo_profile"), ("user_id", "movie_id"), 1)
-    lists, _ = recommend_with_profile(spark, data_dir, demo_profile_rows(spark, stars), M.best_rank(spark, data_dir))
+    lists, _ = recommend_with_profile(load_clean(spark, data_dir), load_supported(spark, data_dir),
+                                      demo_profile_rows(spark, stars), M.best_rank(spark, data_dir))
     root = store_folder(spark, data_dir, "demo_lists")
     publish(lists, root)
     return read_published(spark, root, LIST_SCHEMA)
@@ -154,21 +158,21 @@ def rate_and_refresh(spark: SparkSession, data_dir: str, id_text: str = "1580",
 def build_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start-up job: tune, evaluate on a holdout, count ratings per movie, publish the demo list.
 
-    Returns one row of figures. Writes the quarantine, the movie statistics, the
-    serving model for the demo user and the demo user's first list.
+    Returns one row of figures. The raw feed is read once; every later step reads the clean
+    table written here. Also writes the quarantine, the movie statistics, the serving model
+    and the demo user's first list.
     """
     folder = run_folder(spark, "build_recommender")
     feed = read_table(spark, data_dir, "movie_ratings")
     rejected = write_table(R.quarantine_ratings(feed), f"{folder}/quarantine")
     clean = write_table(R.clean_ratings(feed), f"{folder}/clean_ratings")
     stats = write_table(R.movie_stats(clean), f"{folder}/movie_stats")
-    tuning = M.tune_rank(spark, data_dir).collect()
-    best = next(r for r in tuning if r["is_best"])
-    holdout = M.holdout_rmse(spark, data_dir).first()
-    lists, model = recommend_with_profile(spark, data_dir, demo_profile_rows(spark), int(best["rank"]))
-    M.save_version(model, f"{folder}/serving_model")
-    publish(lists, store_folder(spark, data_dir, "demo_lists"))
+    best = M.store_tuning(spark, data_dir, M.compute_tuning(clean)).where("is_best").first()
+    holdout = M.evaluate_rank(clean, int(best["rank"])).first()
+    M.fit_serving_model(spark, data_dir)
     supported = R.supported_movies(stats, read_table(spark, data_dir, "movies"))
+    lists, _ = recommend_with_profile(clean, supported, demo_profile_rows(spark), int(best["rank"]))
+    publish(lists, store_folder(spark, data_dir, "demo_lists"))
     row = (int(best["rank"]), best["rmse"], holdout["rmse"], clean.count(), rejected.count(), supported.count())
     return spark.createDataFrame(
         [row], "best_rank int, validation_rmse double, holdout_rmse double, n_ratings bigint, "

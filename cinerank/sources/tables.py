@@ -67,6 +67,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def files_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The files of a table (path, length, modificationTime), or None where there is no such table."""
+    from pyspark.sql.utils import AnalysisException
+
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    try:
+        return reader.load(table_path(data_dir, name)).select("path", "length", "modificationTime")
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the recommender's tables from ``data_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

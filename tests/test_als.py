@@ -30,33 +30,35 @@ def _small(spark):
     return ratings, movie_vecs
 
 
-def test_half_step_equals_numpy(spark):
+def _vectors(table, key):
+    return {r[key]: np.array(r["features"], dtype=np.float64) for r in table.collect()}
+
+
+def _tables(spark):
     ratings, movie_vecs = _small(spark)
     df = spark.createDataFrame(ratings, "user_id bigint, movie_id bigint, rating double")
     fixed = spark.createDataFrame([(m, [float(x) for x in v]) for m, v in movie_vecs.items()], "movie_id bigint, features array<double>")
-    got = {r["user_id"]: np.array(r["features"]) for r in NE.solve_side(df, fixed, "user_id", "movie_id", 3, 0.1).collect()}
-    want = _solve_users(ratings, movie_vecs, 0.1)
-    assert set(got) == set(want)
-    for u in want:
-        assert np.allclose(got[u], want[u], rtol=1e-10, atol=1e-12)
+    return ratings, movie_vecs, df, fixed
+
+
+def test_half_step_equals_numpy(spark):
+    ratings, movie_vecs, df, fixed = _tables(spark)
+    for known in (movie_vecs, {m: v for m, v in movie_vecs.items() if m > 3}):
+        got = _vectors(NE.solve_users(df, fixed.where(F.col("movie_id").isin(list(known))), 3, 0.1), "user_id")
+        want = _solve_users([r for r in ratings if r[1] in known], known, 0.1)
+        assert set(got) == set(want)
+        assert all(np.allclose(got[u], want[u], rtol=1e-10, atol=1e-12) for u in want)
 
 
 def test_iterations_from_start_equal_numpy(spark):
-    ratings, movie_vecs = _small(spark)
-    df = spark.createDataFrame(ratings, "user_id bigint, movie_id bigint, rating double")
-    fixed = spark.createDataFrame([(m, [float(x) for x in v]) for m, v in movie_vecs.items()], "movie_id bigint, features array<double>")
-    users, movies = NE.als_from_start(df, fixed, 3, 0.1, 3)
-    m_vecs = dict(movie_vecs)
+    ratings, m_vecs, df, fixed = _tables(spark)
+    users, movies = NE.train_from(df, fixed, 3, 0.1, 3)
     for _ in range(3):
         u_vecs = _solve_users(ratings, m_vecs, 0.1)
-        flipped = [(m, u, r) for u, m, r in ratings]
-        m_vecs = _solve_users(flipped, u_vecs, 0.1)
-    got_m = {r["movie_id"]: np.array(r["features"]) for r in movies.collect()}
-    got_u = {r["user_id"]: np.array(r["features"]) for r in users.collect()}
-    for m in m_vecs:
-        assert np.allclose(got_m[m], m_vecs[m], rtol=1e-8, atol=1e-10)
-    for u in u_vecs:
-        assert np.allclose(got_u[u], u_vecs[u], rtol=1e-8, atol=1e-10)
+        m_vecs = _solve_users([(m, u, r) for u, m, r in ratings], u_vecs, 0.1)
+    for got, want in ((_vectors(movies, "movie_id"), m_vecs), (_vectors(users, "user_id"), u_vecs)):
+        assert set(got) == set(want)
+        assert all(np.allclose(got[i], want[i], rtol=1e-8, atol=1e-10) for i in want)
 
 
 def _h(*parts):
@@ -81,58 +83,31 @@ def planted_split(spark):
     return train, validation
 
 
-def _fit_rmse(train, validation, rank):
-    model = A.fit_als(train, A.AlsParams(rank=rank, blocks=4))
-    return model, S.evaluate(validation, A.user_factors(model), A.movie_factors(model)).first()["rmse"]
-
-
 def test_planted_low_rank_is_learned(planted_split):
     train, validation = planted_split
-    _, rmse4 = _fit_rmse(train, validation, 4)
-    _, rmse1 = _fit_rmse(train, validation, 1)
-    assert rmse4 < 0.35
-    assert rmse4 < rmse1
+    error = {}
+    for rank in (1, 4):
+        model = A.fit(train, A.AlsParams(rank=rank))
+        error[rank] = S.evaluate(validation, model.users, model.movies).first()["rmse"]
+    assert error[4] < 0.35 and error[4] < error[1]
 
 
-def test_user_vectors_solve_the_normal_equations(planted_split):
+def test_vectors_solve_their_equations_with_any_number_of_blocks(planted_split, monkeypatch):
     train, _ = planted_split
-    model = A.fit_als(train, A.AlsParams(rank=4, blocks=4))
-    movies = {r["movie_id"]: np.array(r["features"], dtype=np.float64) for r in A.movie_factors(model).collect()}
-    users = {r["user_id"]: np.array(r["features"], dtype=np.float64) for r in A.user_factors(model).collect()}
-    rows = [tuple(r) for r in train.collect()]
-    by_user = {}
-    for u, m, r in rows:
-        by_user.setdefault(u, []).append((m, r))
-    for u in list(by_user)[:40]:
-        Y = np.array([movies[m] for m, _ in by_user[u]])
-        b = sum(r * movies[m] for m, r in by_user[u])
-        lhs = (Y.T @ Y + 0.1 * len(by_user[u]) * np.eye(4)) @ users[u]
-        assert np.linalg.norm(lhs - b) <= 1e-3 * np.linalg.norm(b)
-
-
-def test_factor_scoring_agrees_with_model_transform(planted_split):
-    train, validation = planted_split
-    model = A.fit_als(train, A.AlsParams(rank=4, blocks=4))
-    ours = S.score_pairs(validation, A.user_factors(model), A.movie_factors(model))
-    theirs = model.transform(validation).select("user_id", "movie_id", F.col("prediction").alias("p_ml"))
-    joined = ours.join(theirs.dropDuplicates(["user_id", "movie_id"]), ["user_id", "movie_id"]).collect()
-    assert len(joined) > 0
-    assert max(abs(r["prediction"] - r["p_ml"]) for r in joined) < 1e-4
-
-
-def test_aggregation_training_obeys_the_law_and_learns(planted_split):
-    train, validation = planted_split
-    users, movies = NE.fit_by_aggregation(train, rank=4, iterations=6)
-    m_vecs = {r["movie_id"]: np.array(r["features"]) for r in movies.collect()}
-    u_vecs = {r["user_id"]: np.array(r["features"]) for r in users.collect()}
     rows = [tuple(r) for r in train.collect()]
-    by_user = {}
-    for u, m, r in rows:
-        by_user.setdefault(u, []).append((m, r))
-    for u in list(by_user)[:40]:
-        Y = np.array([m_vecs[m] for m, _ in by_user[u]])
-        b = sum(r * m_vecs[m] for m, r in by_user[u])
-        lhs = (Y.T @ Y + 0.1 * len(by_user[u]) * np.eye(4)) @ u_vecs[u]
-        assert np.linalg.norm(lhs - b) <= 1e-6 * np.linalg.norm(b)
-    rmse = S.evaluate(validation, users, movies).first()["rmse"]
-    assert rmse < 0.35
+    fits = []
+    for pairs, blocks in ((NE.PAIRS_PER_PARTITION, 1), (1_500, 3)):
+        monkeypatch.setattr(NE, "PAIRS_PER_PARTITION", pairs)
+        monkeypatch.setattr(NE, "BLOCKS_PER_PARTITION", blocks)
+        users, movies = NE.train(train, rank=4, iterations=6)
+        fits.append((_vectors(users, "user_id"), _vectors(movies, "movie_id")))
+    for (u_vecs, m_vecs), (u_other, m_other) in [fits]:
+        want = _solve_users(rows, m_vecs, 0.1)
+        assert all(np.allclose(u_vecs[u], want[u], rtol=1e-8, atol=1e-10) for u in want)
+        assert all(np.allclose(u_vecs[u], u_other[u], rtol=1e-6, atol=1e-8) for u in u_vecs)
+        assert all(np.allclose(m_vecs[m], m_other[m], rtol=1e-6, atol=1e-8) for m in m_vecs)
+
+
+def test_no_ratings_give_no_vectors(spark):
+    users, movies = NE.train(spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double"), iterations=2)
+    assert users.count() == movies.count() == 0

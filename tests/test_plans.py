@@ -61,15 +61,13 @@ def test_upsert_is_one_shuffle_with_partial_aggregation(spark, sf01):
     assert plan.count("Exchange hashpartitioning(user_id") == 1
 
 
-def test_user_half_step_moves_no_ratings(spark, sf01):
+def test_an_iteration_moves_no_ratings(spark, sf01):
     from cinerank.operators import normal_equations as NE
 
-    ratings, n = NE._by_user(feed.load_clean(spark, sf01))
-    movies = spark.createDataFrame([(m, [1.0, 0.5]) for m in range(1, 8000)], "movie_id bigint, features array<double>")
-    user_plan = _plan(NE.solve_side(ratings, movies, "user_id", "movie_id", 2, 0.1))
-    assert "ENSURE_REQUIREMENTS" not in user_plan
-    users = NE.solve_side(ratings, movies, "user_id", "movie_id", 2, 0.1).repartition(n, "user_id")
-    movie_plan = _plan(NE.solve_side(ratings, users, "movie_id", "user_id", 2, 0.1))
-    assert "partial_sum" in movie_plan
-    assert movie_plan.count("Exchange hashpartitioning(movie_id") == 1
-    ratings.unpersist()
+    blocks = NE.RatingBlocks(feed.load_clean(spark, sf01), 2, 0.1)
+    movies = spark.createDataFrame([(0, m, [1.0, 0.5], True) for m in range(1, 80)], NE.ROUTED)
+    plan = _plan(blocks.next_movies(movies))
+    # Vectors go to the blocks, partial sums to the movies; the kept ratings stay.
+    assert "ENSURE_REQUIREMENTS" not in plan
+    assert plan.split("InMemoryTableScan")[0].count("Exchange hashpartitioning(movie_id") == 1
+    blocks.table.unpersist()
