@@ -16,7 +16,7 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from cinerank.plans import answers, catalog, feed, model, recommend, words
+from cinerank.plans import answers, catalog, feed, model, recommend, streams, words
 from cinerank.sources.dataset import import_dataset
 from cinerank.sources.json_lines import write_json_lines
 
@@ -64,6 +64,8 @@ JOBS = {
     "import_dataset": import_dataset,
     "answer_requests": answers.answer_requests,
     "answer_request": answers.answer_request,
+    "fold_in_ratings": streams.fold_in_ratings,
+    "refit_on_ratings": streams.refit_on_ratings,
 }
 
 READERS = {"int": int, "bool": {"true": True, "false": False}.__getitem__}

@@ -135,7 +135,7 @@ def _top_rows(scores: np.ndarray, ids: np.ndarray, k: int):
     return out
 
 
-def _top_k_block(k: int, chunk: int):
+def _top_k_block(k: int, chunk: int, decimals: int | None = None):
     def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
         if users.empty or movies.empty:
             return pd.DataFrame({f.name: pd.Series(dtype=d) for f, d in
@@ -149,6 +149,8 @@ def _top_k_block(k: int, chunk: int):
         for start in range(0, len(users), step):
             part = users.iloc[start:start + step]
             scores = _matrix(part["uf"].to_numpy()) @ mat.T
+            if decimals is not None:
+                scores = np.round(scores, decimals)
             _mask_rated(scores, ids, part["rated"].to_numpy())
             for uid, row, sel in zip(part["user_id"].to_numpy(), scores, _top_rows(scores, ids, k)):
                 out_u.append(np.full(len(sel), uid, dtype=np.int64))
@@ -170,7 +172,7 @@ def _rated_lists(rated: DataFrame) -> DataFrame:
 
 
 def _top_k_broadcast(users: DataFrame, movies: DataFrame, rated: DataFrame | None, k: int, chunk: int,
-                     users_per_task: int) -> DataFrame:
+                     users_per_task: int, decimals: int | None) -> DataFrame:
     spark = users.sparkSession
     pdf = movies.select("movie_id", "features").toPandas().sort_values("movie_id", kind="stable")
     table = spark.sparkContext.broadcast(
@@ -183,7 +185,7 @@ def _top_k_broadcast(users: DataFrame, movies: DataFrame, rated: DataFrame | Non
         u = u.join(_rated_lists(rated).repartition(n_parts, "user_id"), "user_id", "left")
     else:
         u = u.withColumn("rated", F.lit(None).cast("array<bigint>"))
-    score = _top_k_block(k, chunk)
+    score = _top_k_block(k, chunk, decimals)
 
     def run(batches):
         ids, mat = table.value
@@ -205,22 +207,23 @@ def top_k_per_user(
     movies_per_block: int = 20_000,
     chunk: int = 256,
     max_broadcast_movies: int = 200_000,
+    decimals: int | None = None,
 ) -> DataFrame:
     """The ``k`` highest-scoring movies per user: ``user_id, position, movie_id, prediction``.
 
     ``users`` holds ``user_id, features`` and ``movies`` holds ``movie_id, features``
     for the candidate movies only. Movies in ``rated`` (``user_id, movie_id``) are
     excluded for their user; pass None to keep rated movies. A user with fewer than
-    ``k`` candidates gets fewer rows.
+    ``k`` candidates gets fewer rows. With ``decimals``, scores are rounded before they are ranked.
     """
     if max_broadcast_movies and fits_rows(movies, max_broadcast_movies):
-        return _top_k_broadcast(users, movies, rated, k, chunk, users_per_block)
+        return _top_k_broadcast(users, movies, rated, k, chunk, users_per_block, decimals)
     u, m, n_ub, n_mb = _block_inputs(users, movies, rated, users_per_block, movies_per_block)
     u, m = _co_partition(u, m, n_ub * n_mb)
     top = (
         u.groupBy("ub", "mb")
         .cogroup(m.groupBy("ub", "mb"))
-        .applyInPandas(_top_k_block(k, chunk), schema=TOP_SCHEMA)
+        .applyInPandas(_top_k_block(k, chunk, decimals), schema=TOP_SCHEMA)
     )
     if n_mb > 1:
         w = Window.partitionBy("user_id").orderBy(F.desc("prediction"), F.asc("movie_id"))

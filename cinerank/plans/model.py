@@ -206,6 +206,15 @@ def serving_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ratings_with_profiles(load_clean(spark, data_dir), load_profile_ratings(spark, data_dir))
 
 
+def serving_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings behind the serving model with their times; questionnaire ratings have none."""
+    clean = load_clean(spark, data_dir)
+    if files_of(spark, data_dir, "profiles") is None:
+        return clean
+    profile = load_profile_ratings(spark, data_dir).withColumn("rated_at", F.lit(None).cast("timestamp"))
+    return clean.unionByName(profile)
+
+
 def _serving_folder(spark: SparkSession, data_dir: str) -> str:
     return fitted_folder(spark, data_dir, "serving_model", ("movie_ratings", "profiles"))
 

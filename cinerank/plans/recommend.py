@@ -20,6 +20,7 @@ from cinerank.operators.topk import top_k_per_user, unrated_pairs
 from cinerank.plans import model as M
 from cinerank.plans.feed import load_clean, load_profile_ratings, load_supported
 from cinerank.session import run_folder, store_folder
+from cinerank.sources import buckets
 from cinerank.sources.publish import newest_version, publish, read_published
 from cinerank.sources.tables import materialize, read_table, write_table
 
@@ -40,11 +41,11 @@ LIST_SCHEMA = T.StructType([
 
 
 def ranked_lists(users: DataFrame, movies: DataFrame, supported: DataFrame, rated: DataFrame | None,
-                 k: int = TOP_K) -> DataFrame:
+                 k: int = TOP_K, decimals: int | None = None) -> DataFrame:
     """Top-k lists for ``users`` (``user_id, features``) over supported movies with vectors.
 
     ``rated`` pairs are excluded for their user (None keeps them). Title and count
-    come from ``supported``.
+    come from ``supported``. With ``decimals``, predictions are rounded before they are ranked.
     """
     # The supported table is small (bounded by the catalog) and used three times, so it
     # is written once instead of being recomputed from the ratings each time.
@@ -52,7 +53,7 @@ def ranked_lists(users: DataFrame, movies: DataFrame, supported: DataFrame, rate
     candidates = movies.join(info.select("movie_id"), "movie_id", "left_semi")
     if rated is not None:
         rated = rated.select("user_id", "movie_id").join(info.select("movie_id"), "movie_id", "left_semi")
-    top = top_k_per_user(users, candidates, rated, k)
+    top = top_k_per_user(users, candidates, rated, k, decimals=decimals)
     return top.join(info, "movie_id", "inner").select(*[f.name for f in LIST_SCHEMA.fields])
 
 
@@ -97,9 +98,17 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, root, LIST_SCHEMA)
 
 
+def live_lists_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the lists are that a stream of submitted ratings keeps up to date."""
+    return store_folder(spark, data_dir, "live_lists")
+
+
 def stored_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest published lists of all users, made first if none were ever published."""
-    root = store_folder(spark, data_dir, "recommendations")
+    """All users' lists as they are stored: those that a stream keeps up to date, else the
+    newest published ones, made first if none were ever published."""
+    live, root = live_lists_root(spark, data_dir), store_folder(spark, data_dir, "recommendations")
+    if buckets.exists(spark, live):
+        return buckets.read(spark, live, LIST_SCHEMA)
     if newest_version(spark, root) is None:
         return recommend_all_users(spark, data_dir)
     return read_published(spark, root, LIST_SCHEMA)
