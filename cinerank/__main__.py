@@ -16,7 +16,7 @@ import argparse
 import inspect
 from collections.abc import Callable
 
-from cinerank.plans import answers, catalog, feed, model, recommend, streams, words
+from cinerank.plans import answers, catalog, charts, feed, model, recommend, streams, words
 from cinerank.sources.dataset import import_dataset
 from cinerank.sources.json_lines import write_json_lines
 
@@ -64,6 +64,10 @@ JOBS = {
     "import_dataset": import_dataset,
     "answer_requests": answers.answer_requests,
     "answer_request": answers.answer_request,
+    "genre_charts": charts.genre_charts,
+    "merge_duplicate_movies": charts.merge_duplicate_movies,
+    "explain_top25": recommend.explain_top25,
+    "backtest_refits": model.backtest_refits,
     "fold_in_ratings": streams.fold_in_ratings,
     "refit_on_ratings": streams.refit_on_ratings,
 }

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.operators.common import ship_by_value
@@ -132,12 +132,15 @@ class RatingBlocks:
         pairs = materialize(pairs, "als-ratings")
         cores = ratings.sparkSession.sparkContext.defaultParallelism
         self.partitions = max(cores, math.ceil(pairs.count() / PAIRS_PER_PARTITION))
-        block = F.pmod(F.xxhash64("user_id"), F.lit(self.partitions * BLOCKS_PER_PARTITION)).cast("int")
-        dealt = pairs.withColumn("block", block).repartition(self.partitions, "block")
+        self.blocks = self.partitions * BLOCKS_PER_PARTITION
+        dealt = pairs.withColumn("block", self.block_of("user_id")).repartition(self.partitions, "block")
         self.table = dealt.sortWithinPartitions("block", "user_id", "movie_id").persist()
         # The planner knows how a kept table is dealt only once it exists.
         self.table.count()
 
+    def block_of(self, user_id: str) -> Column:
+        return F.pmod(F.xxhash64(user_id), F.lit(self.blocks)).cast("int")
+
     def routed(self, movies: DataFrame) -> DataFrame:
         """``movies`` (movie_id, features), each sent to the blocks in which it is rated."""
         routes = self.table.select(*[F.col(c).alias(c) for c in ("block", "movie_id")]).distinct()

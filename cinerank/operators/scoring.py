@@ -33,17 +33,22 @@ def score_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFr
     return scored.withColumn("prediction", dot(F.col("_u"), F.col("_m"))).drop("_u", "_m")
 
 
+def with_prediction(pairs: DataFrame, users: DataFrame, movies: DataFrame, name: str) -> DataFrame:
+    """All ``pairs`` with a prediction called ``name``, null where the user or movie is unknown."""
+    known = pairs.join(users.select("user_id", F.col("features").alias("_u")), "user_id", "left").join(_movie_side(movies), "movie_id", "left")
+    score = F.when(F.col("_u").isNotNull() & F.col("_m").isNotNull(), dot(F.col("_u"), F.col("_m")))
+    return known.withColumn(name, score).drop("_u", "_m")
+
+
 def evaluate(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: ``n_scored``, ``n_dropped`` and ``rmse`` over the scored rows (null if none).
 
     Every labelled row counts once; rows with a user or movie that has no vector are
     dropped from the error and counted in ``n_dropped``.
     """
-    u = users.select("user_id", F.col("features").alias("_u"))
-    m = _movie_side(movies)
-    joined = pairs.join(u, "user_id", "left").join(m, "movie_id", "left")
-    scored = F.col("_u").isNotNull() & F.col("_m").isNotNull()
-    err2 = F.when(scored, F.pow(F.col("rating") - dot(F.col("_u"), F.col("_m")), 2))
+    joined = with_prediction(pairs, users, movies, "_prediction")
+    scored = F.col("_prediction").isNotNull()
+    err2 = F.pow(F.col("rating") - F.col("_prediction"), 2)
     return joined.agg(
         F.count(F.when(scored, 1)).alias("n_scored"),
         F.count(F.when(~scored, 1)).alias("n_dropped"),

@@ -6,6 +6,8 @@ folder, keyed by the input folder, so serving jobs reuse them instead of refitti
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,10 +17,10 @@ from cinerank.operators import als as A
 from cinerank.operators import ratings as R
 from cinerank.operators import scoring as S
 from cinerank.operators.splits import HOLDOUT, THREE_WAY, split_by_hash, split_random
-from cinerank.plans.feed import load_clean, load_profile_ratings
+from cinerank.plans.feed import load_clean, load_profile_ratings, load_valid_events
 from cinerank.session import store_folder
 from cinerank.sources.publish import mark_complete, newest_version, next_version, read_version, save_table_version
-from cinerank.sources.tables import files_of, read_table
+from cinerank.sources.tables import files_of, materialize, read_table
 
 RANKS = (4, 8, 12)
 PREDICT_ROUTE = "/predictedRatingForMovie"
@@ -269,6 +271,32 @@ def answer_predictions(requests: DataFrame, model: A.Factors) -> DataFrame:
     )
 
 
+def backtest_refits(spark: SparkSession, data_dir: str, year: int = 2026, rank: int = 4) -> DataFrame:
+    """How well a model from before ``year`` predicts each quarter, and what a refit before the quarter gains.
+
+    Ratings of the feed and submitted ones count, each at its time. Errors are compared on the
+    ratings that the kept model can score; ``new_rmse`` covers those only the refitted one can.
+    """
+    events = load_valid_events(spark, data_dir).select("user_id", "movie_id", "rating", F.col("ts").alias("at"))
+    timed = load_clean(spark, data_dir).select("user_id", "movie_id", "rating", F.col("rated_at").alias("at")).unionByName(events)
+    timed = materialize(timed, "timed-ratings")
+    starts = [F.lit(f"{year + q // 4}-{q % 4 * 3 + 1:02d}-01 00:00:00+00:00").cast("timestamp") for q in range(5)]
+    kept, quarters = None, []
+    for q in range(4):
+        model = A.fit(timed.where(F.col("at").isNull() | (F.col("at") < starts[q])), A.AlsParams(rank=rank))
+        kept = kept or model
+        rows = timed.where((F.col("at") >= starts[q]) & (F.col("at") < starts[q + 1]))
+        for name, m in (("kept", kept), ("refit", model)):
+            rows = S.with_prediction(rows, m.users, m.movies, name)
+        old, new = F.col("kept").isNotNull(), F.col("refit").isNotNull()
+        error = lambda name, scored: F.sqrt(F.avg(F.when(scored, F.pow(F.col("rating") - F.col(name), 2))))
+        quarters.append(rows.agg(
+            F.count(F.lit(1)).alias("n_ratings"), F.count("kept").alias("n_kept"), F.count("refit").alias("n_refit"),
+            error("kept", old).alias("kept_rmse"), error("refit", old).alias("refit_rmse"), error("refit", new & ~old).alias("new_rmse"),
+        ).select(F.lit(q + 1).alias("quarter"), "*"))
+    return reduce(DataFrame.unionByName, quarters)
+
+
 # SQL statements of the results (DuckDB dialect) for the deterministic splits.
 
 _CLEAN_SQL = """(SELECT * FROM movie_ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL

@@ -16,6 +16,8 @@ from cinerank.functions.parse import id_from_text, stars_from_text
 from cinerank.operators import als as A
 from cinerank.operators import ratings as R
 from cinerank.operators import similar
+from cinerank.operators.explain import explained_lists
+from cinerank.operators.normal_equations import solve_users
 from cinerank.operators.topk import top_k_per_user, unrated_pairs
 from cinerank.plans import model as M
 from cinerank.plans.feed import load_clean, load_profile_ratings, load_supported
@@ -194,6 +196,27 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_movies(load_clean(spark, data_dir), load_supported(spark, data_dir))
 
 
+def explain_lists(ratings: DataFrame, movies: DataFrame, supported: DataFrame, catalog: DataFrame, rank: int) -> DataFrame:
+    """Every user's top 25 with the own rating that speaks most for each movie.
+
+    ``movies`` holds a model's movie vectors; the users' vectors follow from ``ratings``.
+    """
+    users = solve_users(ratings, movies, rank, 0.1)
+    lists = materialize(ranked_lists(users, movies, supported, ratings, decimals=6), "lists")
+    found = explained_lists(ratings, movies, lists, rank)
+    titles = catalog.select(F.col("movie_id").alias("reason_id"), F.col("title").alias("reason_title"))
+    return found.join(titles, "reason_id", "left").select(
+        "user_id", "position", "movie_id", "prediction", "reason_id", "reason_title", "contribution"
+    )
+
+
+def explain_top25(spark: SparkSession, data_dir: str, rank: int = 4) -> DataFrame:
+    """Lists and their reasons from the saved model of the clean ratings."""
+    model = M.clean_model(spark, data_dir, rank)
+    return explain_lists(load_clean(spark, data_dir), model.movies, load_supported(spark, data_dir),
+                         read_table(spark, data_dir, "movies"), rank)
+
+
 def popular_lists(train: DataFrame, supported: DataFrame) -> DataFrame:
     """For every user, the most-rated supported movies that the user has not rated."""
     # A movie's score is its negated place by number of ratings, so lists come from the
