@@ -13,6 +13,8 @@ TABLES = ["movies", "movie_ratings", "rating_events", "profiles", "reviews", "ap
 def norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else float(f"{v:.9g}")
+    if isinstance(v, dict):
+        v = list(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if getattr(v, "tzinfo", None) is not None:
