@@ -98,7 +98,8 @@ def _runs(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _sorted_buckets(texts: DataFrame, length: int) -> DataFrame:
-    """Repeated string starts, as runs (first, last) within segments, of whole buckets."""
+    """Repeated string starts, as runs (first, last) within segments, of whole buckets.
+    Rows with one anchor and content are one segment."""
 
     def solve(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         anchors, contents, parts = zip(*rows, strict=True)
@@ -118,6 +119,8 @@ def _sorted_buckets(texts: DataFrame, length: int) -> DataFrame:
         block, held, bucket, begun = [], 0, None, 0
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "content", "bytes")), strict=True):
+                if block and row[:2] == block[-1][:2]:
+                    continue
                 if row[0] != bucket:
                     if held >= BLOCK_BYTES // 2:
                         yield solve(block)
@@ -129,7 +132,7 @@ def _sorted_buckets(texts: DataFrame, length: int) -> DataFrame:
             yield solve(block)
         at_.release_memory()
 
-    return texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "anchor long, content long, first int, last int")
+    return texts.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(run, "anchor long, content long, first int, last int")
 
 
 def _run_list(first: Column, last: Column) -> Column:
@@ -157,7 +160,13 @@ def _repeated_runs(docs: DataFrame, length: int, window: int = WINDOW) -> DataFr
     by_text = wanted.groupBy("id", "text_hash").agg(F.collect_list("segment").alias("segments"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Repeated rows name one text; each task cuts it once.
+        done: set[tuple[int, int]] = set()
         for part in at_.slices(batches, "text"):
+            names = list(zip(part.column("id").to_pylist(), part.column("text_hash").to_pylist(), strict=True))
+            first = dict(zip(reversed(names), range(len(names) - 1, -1, -1), strict=True))
+            part = part.take(pa.array([i for name, i in first.items() if name not in done], pa.int64()))
+            done.update(first)
             data, at = at_.text_view(part.column("text"))
             lists = part.column("segments")
             inner = lists.flatten()
@@ -168,11 +177,13 @@ def _repeated_runs(docs: DataFrame, length: int, window: int = WINDOW) -> DataFr
             texts = pa.array([raw[a:b] for a, b in zip(start.tolist(), end.tolist(), strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([*(inner.field(c) for c in ("anchor", "content", "large")), texts], names=["anchor", "content", "large", "bytes"])
 
-    texts = docs.join(by_text, ["id", "text_hash"]).select("text", "segments").mapInArrow(cut, "anchor long, content long, large boolean, bytes binary")
+    texts = docs.join(by_text, ["id", "text_hash"]).select("id", "text_hash", "text", "segments").mapInArrow(cut, "anchor long, content long, large boolean, bytes binary")
     texts = written(texts, "bucket-texts")
     found = _sorted_buckets(texts.where("not large"), length).union(whole).select("anchor", "content", _run_list(F.col("first"), F.col("last")))
     large = texts.where("large").select(F.col("anchor").alias("id"), F.col("content").alias("text_hash"), F.col("bytes").alias("text"))
     if not large.isEmpty():
+        if not large.groupBy("id", "text_hash").count().where("count > 1").isEmpty():
+            large = written(large.dropDuplicates(["id", "text_hash"]), "large-texts")
         found = found.union(_repeated_runs(large, length, longer_window(window, length)))
     # One row per content, so that a text with many copies meets its runs once per copy.
     found = found.groupBy("anchor", "content").agg(F.flatten(F.collect_list("runs")).alias("runs"))
@@ -183,7 +194,8 @@ def _repeated_runs(docs: DataFrame, length: int, window: int = WINDOW) -> DataFr
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, text_hash, spans): the byte ranges of each text that repeated strings cover,
     for texts that have any. ``docs`` holds id, text_hash and text."""
-    runs = _repeated_runs(docs, length).groupBy("id", "text_hash").agg(F.flatten(F.collect_list("runs")).alias("runs"))
+    # Repeated rows name one text and bring equal runs; a set keeps one of each.
+    runs = _repeated_runs(docs, length).groupBy("id", "text_hash").agg(F.flatten(F.collect_set("runs")).alias("runs"))
     return runs.select("id", "text_hash", F.transform("runs", lambda r: F.struct(r["first"].alias("begin"), (r["last"] + length).alias("end"))).alias("spans"))
 
 

@@ -75,14 +75,15 @@ def test_packing_holds_every_id(docs):
     assert loads.max() <= 1024 and sum(1024 - x for x in loads if x & (x - 1)) <= 128 * 8
 
 
-def test_near_duplicates_match_all_pairs(docs):
+def test_copies_and_near_copies_form_groups(docs):
     options = near_duplicates.NearDuplicateOptions(shingle=2)
     found = {r["doc_id"]: r["component_id"] for r in near_duplicates.duplicate_groups(docs, options=options).collect()}
     assert found[12] == found[13] == 0 and found[14] == 1 and found[None] is None
     assert all(found[i] == i for i in (*range(12), *range(15, 18)))
     kept = near_duplicates.without_near_duplicates(docs, options=options)
     assert kept.columns == docs.columns
-    assert kept.where("doc_id is not null").count() == len({c for i, c in found.items() if i is not None})
+    # One of each group stays, and the repeated row 3 and the copy without an id go.
+    assert kept.count() == len({c for i, c in found.items() if i is not None})
 
 
 @pytest.mark.parametrize("large_bucket", [1, 1 << 18])
