@@ -245,13 +245,16 @@ def without_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document of each group, all columns as they are.
 
-    Of rows that share an id one stays, whichever comes first.
+    Where ids are null or repeat, a document is an id with its text: different texts under
+    one id are judged each on their own, and of equal rows one stays.
     """
-    groups = written(duplicate_groups(docs, id_column, text_column, options), "duplicate-groups")
-    out = docs.join(groups.where(~F.col("kept")).select(id_column).distinct(), id_column, "left_anti").select(docs.columns)
-    if groups.where(F.col(id_column).isNotNull()).groupBy(id_column).count().where("count > 1").isEmpty():
-        return out
-    return out.where(F.col(id_column).isNotNull()).dropDuplicates([id_column]).unionByName(out.where(F.col(id_column).isNull()))
+    name = id_column
+    if not docs.groupBy(id_column).count().where(F.col("count") > 1).union(docs.where(F.col(id_column).isNull()).select(id_column, F.lit(1)).limit(1)).isEmpty():
+        name = "name of text"
+        docs = docs.withColumn(name, F.xxhash64(id_column, text_column))
+    groups = written(duplicate_groups(docs, name, text_column, options), "duplicate-groups")
+    out = docs.join(groups.where(~F.col("kept")).select(name).distinct(), name, "left_anti").select(docs.columns)
+    return out if name == id_column else out.dropDuplicates([name]).drop(name)
 
 
 def document_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
