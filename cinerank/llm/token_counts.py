@@ -39,7 +39,7 @@ def write_flat_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in at_.slices(batches, "text", 2 << 20):
-            ids, _ = encode_column(tokenizer, piece.column("text"), end_id)
+            ids, _ = encode_column(tokenizer, piece.column("text"), end_id, specials_as_text=True)
             if ids.max() > np.iinfo(id_type).max:
                 raise OverflowError(f"token id {ids.max()} does not fit {id_type}")
             if np.count_nonzero(ids == end_id) != piece.num_rows:
