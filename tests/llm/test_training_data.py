@@ -114,6 +114,19 @@ def test_codec_round_trip(top):
         decode_ids(chunk[:16] + bytes([chunk[16] ^ 1]) + chunk[17:])
 
 
+def test_codec_beats_zlib_on_its_own_blocks():
+    ids = np.minimum(np.random.default_rng(2).zipf(1.2, 200_000), 49_000).astype(np.uint32)
+    blocks = [ids[i : i + 2048].astype("<u4").tobytes() for i in range(0, len(ids), 2048)]
+    chunk = encode_ids(ids, 2048)
+    assert np.array_equal(decode_ids(chunk), ids)
+    assert len(chunk) < 0.9 * sum(len(zlib.compress(b, 9)) for b in blocks)
+
+
+def test_token_files_of_an_empty_table(spark, docs, scratch):
+    token_files.write_token_files(docs.limit(0), f"{scratch}/none", tokenizer_path("word_bpe_49k.json"), end_id=2)
+    assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
+
+
 def test_token_files_read_back(spark, docs, scratch):
     path = tokenizer_path("word_bpe_49k.json")
     token_files.write_token_files(docs, f"{scratch}/files", path, end_id=2)
