@@ -26,6 +26,7 @@ JOBS = {
     "movie_rating_stats": feed.movie_rating_stats,
     "movie_rating_counts": feed.movie_rating_counts,
     "movie_rating_lists": feed.movie_rating_lists,
+    "movie_rating_runs": feed.movie_rating_runs,
     "supported_movies": feed.supported_movies,
     "parse_rating_events": feed.parse_rating_events,
     "reject_rating_events": feed.reject_rating_events,
@@ -54,6 +55,7 @@ JOBS = {
     "recommend_all_users": recommend.recommend_all_users,
     "recommend_new_users": recommend.recommend_new_users,
     "unrated_candidates": recommend.unrated_candidates,
+    "unrated_movie_bitmaps": recommend.unrated_movie_bitmaps,
     "rate_and_refresh": recommend.rate_and_refresh,
     "build_recommender": recommend.build_recommender,
     "search_titles_clean": catalog.search_titles_clean,

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ASCII_DIGITS = r"\A[0-9]+\z"
-DECIMAL_TEXT = r"\A[0-9]+(\.[0-9]+)?\z"
+ONE_TO_TEN = r"\A0*([1-9](\.[0-9]+)?|10(\.0+)?)\z"
 
 
 def strip_chars(col: Column, chars: str) -> Column:
@@ -26,12 +26,12 @@ def id_from_text(text: Column, blanks: str = " ") -> Column:
     return F.when(s.rlike(ASCII_DIGITS), s.try_cast("bigint"))
 
 
-def stars_from_text(text: Column, low: float = 1.0, high: float = 10.0) -> Column:
+def stars_from_text(text: Column) -> Column:
     """The value of a typed star rating, or null when it is not valid.
 
     After removing leading and trailing spaces and tabs, the text must be ASCII
-    digits, optionally a dot and more digits, with a value from ``low`` to ``high``.
+    digits, optionally a dot and more digits, with a value from 1 to 10. The digits
+    themselves are checked, so a value just outside is not rounded into the range.
     """
     s = strip_chars(text, " \t")
-    v = s.try_cast("double")
-    return F.when(s.rlike(DECIMAL_TEXT) & (v >= F.lit(low)) & (v <= F.lit(high)), v)
+    return F.when(s.rlike(ONE_TO_TEN), s.try_cast("double"))

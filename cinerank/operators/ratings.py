@@ -59,22 +59,21 @@ def movie_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
 
 
-def movie_rating_lists(clean: DataFrame) -> DataFrame:
-    """Every rating of each movie in one ascending list, repeats included.
+def movie_rating_runs(clean: DataFrame) -> DataFrame:
+    """How often each movie got each rating: ``movie_id, runs``, runs of (rating, n) in ascending order.
 
-    Rows are first counted per movie and rating value, with a map-side combine, so
-    the shuffle carries one row per distinct value instead of one per rating; the
-    list is then expanded from those counts.
+    A row is as long as the number of different values, however many ratings a movie has.
+    Values are first counted per movie with a map-side combine, so no task gathers the
+    rows of a movie that holds a large share of the feed.
     """
     per_value = clean.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
-    return per_value.groupBy("movie_id").agg(
-        F.flatten(
-            F.transform(
-                F.sort_array(F.collect_list(F.struct("rating", "n"))),
-                lambda x: F.array_repeat(x["rating"], x["n"].cast("int")),
-            )
-        ).alias("ratings")
-    )
+    return per_value.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("rating", "n"))).alias("runs"))
+
+
+def movie_rating_lists(clean: DataFrame) -> DataFrame:
+    """Every rating of each movie in one ascending list, repeats included: the runs written out."""
+    repeated = F.transform("runs", lambda x: F.array_repeat(x["rating"], x["n"].cast("int")))
+    return movie_rating_runs(clean).select("movie_id", F.flatten(repeated).alias("ratings"))
 
 
 def supported_movies(stats: DataFrame, movies: DataFrame, min_ratings: int = 25) -> DataFrame:

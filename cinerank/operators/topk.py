@@ -18,7 +18,9 @@ not grow with users), their vectors are instead broadcast once to every executor
 (a few MB even for 100,000 movies) and users are scored partition by partition in
 ``mapInPandas``, with no replication through the shuffle.
 
-Ties are broken by the smaller movie id, so results are a total order.
+Movies are scored in falling order of their vectors' length, and a user is done once no
+later movie can enter the list. Ties are broken by the smaller movie id, so results are a
+total order.
 """
 
 from __future__ import annotations
@@ -40,7 +42,8 @@ TOP_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
 ])
 
-SCORE_CELLS = 8_000_000
+#: Movies scored at a time; with ``chunk`` users, that bounds the scores a task holds.
+SLAB_MOVIES = 1024
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -104,64 +107,91 @@ def _mask_rated(scores: np.ndarray, ids: np.ndarray, rated_lists) -> None:
     scores[rows[hit], idx[hit]] = -np.inf
 
 
-def _top_rows(scores: np.ndarray, ids: np.ndarray, k: int):
-    """Per row, the indices of the k best finite scores, ties by smaller id.
+def _top_places(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Per row, the places of its ``k`` best scores in falling order, ties by smaller id.
 
     Rows whose k-th best score is not tied with a score outside the k candidates
     (the usual case) are ordered in one vectorised sort; the others are resolved
     one by one over every score at or above the k-th.
     """
-    rows, n = scores.shape
-    kk = min(k, n)
-    if kk == 0 or rows == 0:
-        return [np.zeros(0, dtype=np.int64)] * rows
-    if kk < n:
-        part = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-    else:
-        part = np.tile(np.arange(n), (rows, 1))
+    k = min(k, scores.shape[1])
+    part = np.argpartition(-scores, k - 1, axis=1)[:, :k]
     part_scores = np.take_along_axis(scores, part, axis=1)
-    thr = part_scores.min(axis=1)
-    simple = np.isfinite(thr) & ((scores >= thr[:, None]).sum(axis=1) == kk)
-    order = np.lexsort((ids[part], -part_scores), axis=1)
-    ranked = np.take_along_axis(part, order, axis=1)
-    out = []
-    for i in range(rows):
-        if simple[i]:
-            out.append(ranked[i])
-            continue
-        row = scores[i]
-        cand = np.flatnonzero((row >= thr[i]) & np.isfinite(row))
-        out.append(cand[np.lexsort((ids[cand], -row[cand]))[:kk]])
+    kth = part_scores.min(axis=1)
+    out = np.take_along_axis(part, np.lexsort((ids[part], -part_scores), axis=1), axis=1)
+    for i in np.flatnonzero(np.isfinite(kth) & ((scores >= kth[:, None]).sum(axis=1) > k)):
+        tied = np.flatnonzero(scores[i] >= kth[i])
+        out[i] = tied[np.lexsort((ids[tied], -scores[i][tied]))[:k]]
     return out
 
 
-def _top_k_block(k: int, chunk: int, decimals: int | None = None):
-    def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-        if users.empty or movies.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=d) for f, d in
-                                 zip(TOP_SCHEMA, ["int64", "int64", "float64", "int32"])})
-        movies = movies.sort_values("movie_id", kind="stable")
-        ids = movies["movie_id"].to_numpy(dtype=np.int64)
-        mat = _matrix(movies["mf"].to_numpy())
-        # At most SCORE_CELLS scores (8 bytes each) are held at once, whatever the catalog size.
-        step = max(1, min(chunk, SCORE_CELLS // max(1, len(ids))))
-        out_u, out_m, out_p, out_pos = [], [], [], []
-        for start in range(0, len(users), step):
-            part = users.iloc[start:start + step]
-            scores = _matrix(part["uf"].to_numpy()) @ mat.T
+class RankedCatalog:
+    """Movie vectors in slabs of falling length, so that few of them need be scored.
+
+    A score is at most the product of both vectors' lengths. Once that bound for the next
+    slab lies below a user's k-th best score, no later movie can enter the user's list.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, slab: int = SLAB_MOVIES):
+        lengths = np.linalg.norm(vectors, axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        self.size = len(ids)
+        self.slabs = []
+        for start in range(0, len(ids), slab):
+            places = order[start:start + slab]
+            by_id = places[np.argsort(ids[places])]
+            self.slabs.append((ids[by_id], vectors[by_id], lengths[places[0]]))
+
+    def best(self, users: np.ndarray, rated, k: int, decimals: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+        """Ids and scores of each user's ``k`` best unrated movies, and how many scores that took.
+
+        Places without a movie have the score -inf.
+        """
+        top_ids = np.full((len(users), k), np.iinfo(np.int64).max)
+        top_scores = np.full((len(users), k), -np.inf)
+        lengths, n_scored = np.linalg.norm(users, axis=1), 0
+        # Lengths and products are rounded, so the bound gets a little room.
+        room = 1e-9 + (0.0 if decimals is None else 10.0 ** -decimals)
+        for ids, vectors, longest in self.slabs:
+            bound = lengths * longest * (1 + 1e-9) + room
+            open_ = np.flatnonzero(bound >= top_scores[:, -1])
+            if len(open_) == 0:
+                break
+            scores = users[open_] @ vectors.T
+            n_scored += scores.size
             if decimals is not None:
                 scores = np.round(scores, decimals)
-            _mask_rated(scores, ids, part["rated"].to_numpy())
-            for uid, row, sel in zip(part["user_id"].to_numpy(), scores, _top_rows(scores, ids, k)):
-                out_u.append(np.full(len(sel), uid, dtype=np.int64))
-                out_m.append(ids[sel])
-                out_p.append(row[sel])
-                out_pos.append(np.arange(1, len(sel) + 1, dtype=np.int32))
-        cat = (lambda xs, d: np.concatenate(xs) if xs else np.zeros(0, dtype=d))
-        return pd.DataFrame({
-            "user_id": cat(out_u, np.int64), "movie_id": cat(out_m, np.int64),
-            "prediction": cat(out_p, np.float64), "position": cat(out_pos, np.int32),
-        })
+            _mask_rated(scores, ids, [rated[i] for i in open_])
+            places = _top_places(scores, ids, k)
+            both_ids = np.hstack([top_ids[open_], ids[places]])
+            both_scores = np.hstack([top_scores[open_], np.take_along_axis(scores, places, axis=1)])
+            first = np.lexsort((both_ids, -both_scores), axis=1)[:, :k]
+            top_ids[open_] = np.take_along_axis(both_ids, first, axis=1)
+            top_scores[open_] = np.take_along_axis(both_scores, first, axis=1)
+        return top_ids, top_scores, n_scored
+
+
+def _ranked_rows(users: pd.DataFrame, catalog: RankedCatalog, k: int, chunk: int, decimals: int | None) -> pd.DataFrame:
+    out = {"user_id": [np.zeros(0, np.int64)], "movie_id": [np.zeros(0, np.int64)],
+           "prediction": [np.zeros(0)], "position": [np.zeros(0, np.int32)]}
+    for start in range(0, len(users) if catalog.size else 0, chunk):
+        part = users.iloc[start:start + chunk]
+        ids, scores, _ = catalog.best(_matrix(part["uf"].to_numpy()), part["rated"].to_numpy(), k, decimals)
+        row, place = np.nonzero(np.isfinite(scores))
+        out["user_id"].append(part["user_id"].to_numpy(dtype=np.int64)[row])
+        out["movie_id"].append(ids[row, place])
+        out["prediction"].append(scores[row, place])
+        out["position"].append((place + 1).astype(np.int32))
+    return pd.DataFrame({name: np.concatenate(parts) for name, parts in out.items()})
+
+
+def _catalog_of(movies: pd.DataFrame, features: str) -> RankedCatalog:
+    return RankedCatalog(movies["movie_id"].to_numpy(dtype=np.int64), _matrix(movies[features].to_numpy()))
+
+
+def _top_k_block(k: int, chunk: int, decimals: int | None = None):
+    def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
+        return _ranked_rows(users, _catalog_of(movies, "mf"), k, chunk, decimals)
     return run
 
 
@@ -174,10 +204,7 @@ def _rated_lists(rated: DataFrame) -> DataFrame:
 def _top_k_broadcast(users: DataFrame, movies: DataFrame, rated: DataFrame | None, k: int, chunk: int,
                      users_per_task: int, decimals: int | None) -> DataFrame:
     spark = users.sparkSession
-    pdf = movies.select("movie_id", "features").toPandas().sort_values("movie_id", kind="stable")
-    table = spark.sparkContext.broadcast(
-        (pdf["movie_id"].to_numpy(dtype=np.int64), _matrix(pdf["features"].to_numpy()))
-    )
+    table = spark.sparkContext.broadcast(_catalog_of(movies.select("movie_id", "features").toPandas(), "features"))
     n_users = users.count()
     n_parts = max(1, min(n_users, max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_users / users_per_task))))
     u = users.select("user_id", F.col("features").alias("uf")).repartition(n_parts, "user_id")
@@ -185,13 +212,10 @@ def _top_k_broadcast(users: DataFrame, movies: DataFrame, rated: DataFrame | Non
         u = u.join(_rated_lists(rated).repartition(n_parts, "user_id"), "user_id", "left")
     else:
         u = u.withColumn("rated", F.lit(None).cast("array<bigint>"))
-    score = _top_k_block(k, chunk, decimals)
 
     def run(batches):
-        ids, mat = table.value
-        movies_pdf = pd.DataFrame({"movie_id": ids, "mf": list(mat)})
         for part in batches:
-            yield score(part, movies_pdf)
+            yield _ranked_rows(part, table.value, k, chunk, decimals)
 
     return u.select("user_id", "uf", "rated").mapInPandas(run, schema=TOP_SCHEMA).select(
         "user_id", "position", "movie_id", "prediction"

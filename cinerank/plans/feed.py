@@ -57,6 +57,11 @@ def movie_rating_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.movie_rating_lists(load_clean(spark, data_dir))
 
 
+def movie_rating_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each movie got each clean rating, in one short row per movie."""
+    return R.movie_rating_runs(load_clean(spark, data_dir))
+
+
 def supported_movies(spark: SparkSession, data_dir: str, min_ratings: int = 25) -> DataFrame:
     """Catalog movies with at least ``min_ratings`` clean ratings, with title, count and mean."""
     return load_supported(spark, data_dir, min_ratings)
@@ -128,6 +133,11 @@ MOVIE_RATING_LISTS_SQL = f"""
 SELECT movie_id, list(rating ORDER BY rating) AS ratings FROM ({CLEAN_FEED_SQL}) GROUP BY movie_id
 """
 
+MOVIE_RATING_RUNS_SQL = f"""
+SELECT movie_id, list({{'rating': rating, 'n': n}} ORDER BY rating) AS runs
+FROM (SELECT movie_id, rating, count(*) AS n FROM ({CLEAN_FEED_SQL}) GROUP BY ALL) GROUP BY movie_id
+"""
+
 SUPPORTED_MOVIES_SQL = f"""
 SELECT s.movie_id, m.title, s.n_ratings, s.avg_rating
 FROM ({MOVIE_RATING_STATS_SQL}) s JOIN movies m ON m.movie_id = s.movie_id

@@ -16,6 +16,7 @@ from cinerank.functions.parse import id_from_text, stars_from_text
 from cinerank.operators import als as A
 from cinerank.operators import ratings as R
 from cinerank.operators import similar
+from cinerank.operators.candidates import unrated_bitmaps
 from cinerank.operators.explain import explained_lists
 from cinerank.operators.normal_equations import solve_users
 from cinerank.operators.topk import top_k_per_user, unrated_pairs
@@ -124,15 +125,25 @@ def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked_lists(users, model.movies, supported, rated)
 
 
-def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each questionnaire user, the supported catalog movies they have rated nowhere."""
+def _unrated_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Questionnaire users, supported movies, and what these users have rated anywhere."""
     prof = load_profile_ratings(spark, data_dir)
     users = prof.select("user_id").distinct()
     clean_pairs = load_clean(spark, data_dir).select("user_id", "movie_id").join(users, "user_id", "left_semi")
     rated = clean_pairs.unionByName(prof.select("user_id", "movie_id"))
     supported = load_supported(spark, data_dir).select("movie_id")
-    rated = rated.join(supported, "movie_id", "left_semi")
-    return unrated_pairs(users, supported, rated)
+    return users, supported, rated.join(supported, "movie_id", "left_semi")
+
+
+def unrated_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each questionnaire user, the supported catalog movies they have rated nowhere."""
+    return unrated_pairs(*_unrated_inputs(spark, data_dir))
+
+
+def unrated_movie_bitmaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same candidates in one bounded row per questionnaire user: their number, and bitmaps
+    of the supported movies that are rated and so left out."""
+    return unrated_bitmaps(*_unrated_inputs(spark, data_dir))
 
 
 def _stored_demo_stars(spark: SparkSession, data_dir: str) -> dict[int, float]:

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cinerank.operators.candidates import unrated_from_bitmaps
 from cinerank.plans import catalog, feed, model, recommend, words
 from sqlcheck import assert_matches_sql
 
@@ -13,6 +14,7 @@ CASES = [
     (feed.movie_rating_stats, feed.MOVIE_RATING_STATS_SQL),
     (feed.movie_rating_counts, feed.MOVIE_RATING_COUNTS_SQL),
     (feed.movie_rating_lists, feed.MOVIE_RATING_LISTS_SQL),
+    (feed.movie_rating_runs, feed.MOVIE_RATING_RUNS_SQL),
     (feed.supported_movies, feed.SUPPORTED_MOVIES_SQL),
     (feed.parse_rating_events, feed.PARSE_RATING_EVENTS_SQL),
     (feed.reject_rating_events, feed.REJECT_RATING_EVENTS_SQL),
@@ -33,6 +35,16 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bitmaps_stand_for_the_unrated_pairs(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    bitmaps = recommend.unrated_movie_bitmaps(spark, d).persist()
+    pairs = unrated_from_bitmaps(bitmaps, feed.supported_movies(spark, d)).persist()
+    assert_matches_sql(pairs, d, recommend.UNRATED_CANDIDATES_SQL)
+    counts = {r["user_id"]: r["count"] for r in pairs.groupBy("user_id").count().collect()}
+    assert all(r["n_unrated"] == counts.get(r["user_id"], 0) for r in bitmaps.collect())
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_job_matches_sql(spark, data_root, scale, job, sql):

@@ -26,10 +26,9 @@ def test_search_is_a_top_k_over_a_pushed_scan(spark, sf01):
     assert "StringContains(title,Station)" in plan
 
 
-def test_batch_search_pairs_only_short_texts_with_every_title(spark, sf01):
+def test_batch_search_compares_no_text_with_every_title(spark, sf01):
     plan = _plan(catalog.search_titles_batch(spark, sf01))
-    assert plan.count("BroadcastNestedLoopJoin") == 1
-    assert "(length(q" in plan and "< 3)" in plan
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
     assert "WindowGroupLimit" in plan
 
 

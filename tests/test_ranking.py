@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cinerank.operators import scoring as S
-from cinerank.operators.topk import top_k_per_user, unrated_pairs
+from cinerank.operators.topk import RankedCatalog, top_k_per_user, unrated_pairs
 from cinerank.plans.recommend import ranked_lists
 
 RATINGS = [(1, 1, 4.0), (1, 2, 3.0), (2, 1, 5.0), (2, 3, 2.0), (3, 1, 3.0), (3, 2, 4.0), (3, 3, 1.0), (3, 4, 5.0)]
@@ -74,6 +74,21 @@ def test_top_k_equals_brute_force_with_ties(spark, blocks):
     assert all(sorted(p) == list(range(1, len(p) + 1)) for p in positions.values())
 
 
+@pytest.mark.parametrize("decimals", [None, 1])
+def test_short_vectors_are_not_scored_and_lists_stay_exact(decimals):
+    rng = np.random.default_rng(5)
+    users, movies = rng.normal(size=(40, 4)), rng.normal(size=(3000, 4)) * rng.pareto(2, size=(3000, 1))
+    ids = rng.permutation(3000).astype(np.int64)
+    rated = [ids[rng.random(3000) < 0.2] if u % 2 else None for u in range(40)]
+    top, scores, n_scored = RankedCatalog(ids, movies, slab=100).best(users, rated, 25, decimals)
+    for u in range(40):
+        own = users[u] @ movies.T if decimals is None else np.round(users[u] @ movies.T, decimals)
+        own = np.where(np.isin(ids, [] if rated[u] is None else rated[u]), -np.inf, own)
+        best = np.lexsort((ids, -own))[:25]
+        assert np.array_equal(top[u], ids[best]) and np.allclose(scores[u], own[best])
+    assert n_scored < 0.5 * 40 * 3000
+
+
 def test_unrated_pairs_is_the_complement(spark):
     users = spark.createDataFrame([(1,), (2,), (3,)], "user_id bigint")
     movies = spark.createDataFrame([(10,), (20,), (30,)], "movie_id bigint")

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from cinerank.functions.parse import stars_from_text
 from cinerank.operators import catalog as C
 from cinerank.operators import ratings as R
 from cinerank.operators import words as W
@@ -124,3 +125,9 @@ def test_clean_titles_strips_one_leading_quote(spark):
                                "movie_id bigint, title string")
     got = dict((r["movie_id"], r["title"]) for r in C.clean_titles(df).collect())
     assert got == {1: "Long Road", 2: '"Twice', 3: ' "Blank first', 4: "", 5: 'Say "x"'}
+
+
+def test_typed_ratings_are_not_rounded_into_the_range(spark):
+    texts = ["1", "10", "010.00", " 7.5\t", "10.00000000000000000001", "0.99999999999999999999", "0", "11", "1e1", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(stars_from_text(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [1.0, 10.0, 10.0, 7.5] + [None] * 7
