@@ -185,13 +185,10 @@ def _ranked_rows(users: pd.DataFrame, catalog: RankedCatalog, k: int, chunk: int
     return pd.DataFrame({name: np.concatenate(parts) for name, parts in out.items()})
 
 
-def _catalog_of(movies: pd.DataFrame, features: str) -> RankedCatalog:
-    return RankedCatalog(movies["movie_id"].to_numpy(dtype=np.int64), _matrix(movies[features].to_numpy()))
-
-
 def _top_k_block(k: int, chunk: int, decimals: int | None = None):
     def run(users: pd.DataFrame, movies: pd.DataFrame) -> pd.DataFrame:
-        return _ranked_rows(users, _catalog_of(movies, "mf"), k, chunk, decimals)
+        catalog = RankedCatalog(movies["movie_id"].to_numpy(dtype=np.int64), _matrix(movies["mf"].to_numpy()))
+        return _ranked_rows(users, catalog, k, chunk, decimals)
     return run
 
 
@@ -204,7 +201,9 @@ def _rated_lists(rated: DataFrame) -> DataFrame:
 def _top_k_broadcast(users: DataFrame, movies: DataFrame, rated: DataFrame | None, k: int, chunk: int,
                      users_per_task: int, decimals: int | None) -> DataFrame:
     spark = users.sparkSession
-    table = spark.sparkContext.broadcast(_catalog_of(movies.select("movie_id", "features").toPandas(), "features"))
+    pdf = movies.select("movie_id", "features").toPandas()
+    # Plain arrays, as a broadcast object of this module's class could only be read where the package is installed.
+    table = spark.sparkContext.broadcast((pdf["movie_id"].to_numpy(dtype=np.int64), _matrix(pdf["features"].to_numpy())))
     n_users = users.count()
     n_parts = max(1, min(n_users, max(4 * spark.sparkContext.defaultParallelism, math.ceil(n_users / users_per_task))))
     u = users.select("user_id", F.col("features").alias("uf")).repartition(n_parts, "user_id")
@@ -214,8 +213,9 @@ def _top_k_broadcast(users: DataFrame, movies: DataFrame, rated: DataFrame | Non
         u = u.withColumn("rated", F.lit(None).cast("array<bigint>"))
 
     def run(batches):
+        catalog = RankedCatalog(*table.value)
         for part in batches:
-            yield _ranked_rows(part, table.value, k, chunk, decimals)
+            yield _ranked_rows(part, catalog, k, chunk, decimals)
 
     return u.select("user_id", "uf", "rated").mapInPandas(run, schema=TOP_SCHEMA).select(
         "user_id", "position", "movie_id", "prediction"
