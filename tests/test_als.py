@@ -111,3 +111,23 @@ def test_vectors_solve_their_equations_with_any_number_of_blocks(planted_split,
 def test_no_ratings_give_no_vectors(spark):
     users, movies = NE.train(spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double"), iterations=2)
     assert users.count() == movies.count() == 0
+
+
+def test_partial_sums_do_not_grow_with_the_number_of_ratings(spark):
+    cores = spark.sparkContext.defaultParallelism
+    # Every user rates the same five movies, so that each block holds all of them.
+    rated = spark.range(60_000).selectExpr("id as user_id", "explode(sequence(1L, 5L)) as movie_id", "3.5D as rating")
+    blocks = NE.RatingBlocks(rated, 2, 0.1)
+    movies = blocks.routed(NE.seeded_vectors(blocks.routes(), "movie_id", 2, 5))
+    assert movies.count() == blocks.next_movies(movies).count() == 5 * cores
+    blocks.table.unpersist()
+
+
+def test_a_user_with_many_rows_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(NE, "PACKED_PAIRS", 3)
+    rows = [(1, m, 4.0) for m in range(9)] * 2 + [(2, 1, 2.0), (3, 5, 1.0), (3, 6, 5.0)]
+    vectors = {m: np.array([1.0, m / 5]) for m in range(9)}
+    movies = spark.createDataFrame([(m, v.tolist()) for m, v in vectors.items()], "movie_id bigint, features array<double>")
+    got = _vectors(NE.solve_users(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double"), movies, 2, 0.1), "user_id")
+    want = _solve_users(rows, vectors, 0.1)
+    assert set(got) == set(want) and all(np.allclose(got[u], want[u], rtol=1e-10) for u in want)
