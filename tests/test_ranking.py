@@ -95,3 +95,13 @@ def test_unrated_pairs_is_the_complement(spark):
     rated = spark.createDataFrame([(1, 10), (1, 10), (2, 30), (2, 20), (2, 10)], "user_id bigint, movie_id bigint")
     got = sorted(tuple(r) for r in unrated_pairs(users, movies, rated, users_per_block=2, movies_per_block=2).collect())
     assert got == [(1, 20), (1, 30), (3, 10), (3, 20), (3, 30)]
+
+
+def test_unrated_pairs_are_not_gathered_in_a_worker(spark):
+    users = spark.range(50).withColumnRenamed("id", "user_id")
+    movies = spark.range(300).withColumnRenamed("id", "movie_id")
+    rated = users.selectExpr("user_id", "user_id as movie_id")
+    pairs = unrated_pairs(users, movies.unionByName(movies.where("movie_id = 7")), rated, movies_per_block=64)
+    # A repeated movie gives a pair for each copy; only user 7 rated it.
+    assert pairs.count() == 50 * 299 + 49
+    assert "InPandas" not in pairs._jdf.queryExecution().executedPlan().toString()
