@@ -230,10 +230,10 @@ def explain_top25(spark: SparkSession, data_dir: str, rank: int = 4) -> DataFram
 
 def popular_lists(train: DataFrame, supported: DataFrame) -> DataFrame:
     """For every user, the most-rated supported movies that the user has not rated."""
-    # A movie's score is its negated place by number of ratings, so lists come from the
-    # same ranking as a model's. The window sorts one row per catalog movie.
-    place = F.row_number().over(Window.orderBy(F.desc("n_ratings"), "movie_id"))
-    movies = supported.select("movie_id", F.array(-place.cast("double")).alias("features"))
+    # A movie's score is its place counted from the least-rated one, so lists come from the same
+    # ranking as a model's, which begins at the highest. The window sorts one row per catalog movie.
+    place = F.row_number().over(Window.orderBy("n_ratings", F.desc("movie_id")))
+    movies = supported.select("movie_id", F.array(place.cast("double")).alias("features"))
     users = train.select("user_id").distinct().select("user_id", F.array(F.lit(1.0)).alias("features"))
     return ranked_lists(users, movies, supported, train)
 

@@ -5,7 +5,7 @@ import pytest
 
 from cinerank.operators import scoring as S
 from cinerank.operators.topk import RankedCatalog, top_k_per_user, unrated_pairs
-from cinerank.plans.recommend import ranked_lists
+from cinerank.plans.recommend import popular_lists, ranked_lists
 
 RATINGS = [(1, 1, 4.0), (1, 2, 3.0), (2, 1, 5.0), (2, 3, 2.0), (3, 1, 3.0), (3, 2, 4.0), (3, 3, 1.0), (3, 4, 5.0)]
 USERS = [(-1, [1.0, 2.0]), (1, [1.0, 1.0]), (2, [2.0, 1.0])]
@@ -105,3 +105,11 @@ def test_unrated_pairs_are_not_gathered_in_a_worker(spark):
     # A repeated movie gives a pair for each copy; only user 7 rated it.
     assert pairs.count() == 50 * 299 + 49
     assert "InPandas" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_popular_lists_score_the_most_rated_movie_highest(spark):
+    # Ranking begins at the longest vectors and stops early, which needs the best movies there.
+    train = spark.createDataFrame([(1, 3), (2, 3), (2, 4)], "user_id bigint, movie_id bigint")
+    supported = spark.createDataFrame([(3, "a", 9), (4, "b", 9), (5, "c", 30), (6, "d", 2)], "movie_id bigint, title string, n_ratings bigint")
+    got = [tuple(r) for r in popular_lists(train, supported).orderBy("user_id", "position").select("user_id", "movie_id", "prediction").collect()]
+    assert got == [(1, 5, 4.0), (1, 4, 2.0), (1, 6, 1.0), (2, 5, 4.0), (2, 6, 1.0)]
