@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators.normal_equations import train
+from cinerank.operators.normal_equations import RatingBlocks, train_on
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,15 @@ class Factors:
 
 def fit(ratings: DataFrame, params: AlsParams = AlsParams()) -> Factors:
     """Fit a model on ``user_id, movie_id, rating`` rows; every row counts, repeats included."""
-    sides = train(ratings.select("user_id", "movie_id", "rating"), params.rank, params.reg, params.max_iter, params.seed)
+    blocks = RatingBlocks(ratings.select("user_id", "movie_id", "rating"), params.rank, params.reg)
+    factors = fit_kept(blocks, params)
+    blocks.table.unpersist()
+    return factors
+
+
+def fit_kept(blocks: RatingBlocks, params: AlsParams) -> Factors:
+    """Fit on ratings that were dealt before, so that several fits share them."""
+    sides = train_on(blocks.of_rank(params.rank, params.reg), params.max_iter, params.seed)
     return Factors(*[t.withColumn("features", F.col("features").cast("array<float>")) for t in sides])
 
 

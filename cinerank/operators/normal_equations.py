@@ -19,6 +19,7 @@ their last bits.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterator
 
@@ -228,6 +229,12 @@ class RatingBlocks:
     def block_of(self, user_id: str) -> Column:
         return F.get(F.array(*[F.lit(b) for b in self.blocks]), F.pmod(F.xxhash64(user_id), F.lit(len(self.blocks))).cast("int"))
 
+    def of_rank(self, rank: int, lam: float) -> RatingBlocks:
+        """The same kept ratings for vectors of another length."""
+        other = copy.copy(self)
+        other.rank, other.lam = rank, lam
+        return other
+
     def routes(self) -> DataFrame:
         """Each movie (block, movie_id) with the blocks in which it is rated."""
         return self.table.select("block", "movies").mapInArrow(_rated_movies, "block int, movie_id long").distinct()
@@ -284,9 +291,15 @@ def train(ratings: DataFrame, rank: int = 4, lam: float = 0.1, iterations: int =
     The user vectors solve their equations against the returned movie vectors.
     """
     blocks = RatingBlocks(ratings, rank, lam)
-    movies = blocks.iterated(blocks.routed(seeded_vectors(blocks.routes(), "movie_id", rank, seed)), iterations)
-    users = materialize(blocks.users(movies), "als-users")
+    sides = train_on(blocks, iterations, seed)
     blocks.table.unpersist()
+    return sides
+
+
+def train_on(blocks: RatingBlocks, iterations: int = 10, seed: int = 5) -> tuple[DataFrame, DataFrame]:
+    """The same from ratings that are dealt already, and stay kept."""
+    movies = blocks.iterated(blocks.routed(seeded_vectors(blocks.routes(), "movie_id", blocks.rank, seed)), iterations)
+    users = materialize(blocks.users(movies), "als-users")
     return users, movies.where("first").select("movie_id", "features")
 
 

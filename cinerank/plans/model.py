@@ -125,16 +125,16 @@ def choose_rank(results: list[tuple[int, int, int, float | None]]) -> int:
 def compute_tuning(ratings: DataFrame, ranks=RANKS, parallelism: int = 1) -> DataFrame:
     """Fit each rank on the training part of ``ratings`` and measure it on the validation part.
 
+    The training part is dealt and packed once for all ranks.
     ``parallelism`` fits that many ranks at once from separate threads (Spark runs
     their jobs side by side); the factors do not depend on it, and the errors only in
     the last bits of their distributed sums.
     """
     train, validation = _train_validation(ratings)
-    train = train.persist()
-    validation = validation.persist()
+    kept = A.RatingBlocks(train, ranks[0], A.AlsParams().reg)
 
     def measure(rank: int) -> tuple[int, int, int, float | None]:
-        factors = A.fit(train, A.AlsParams(rank=rank))
+        factors = A.fit_kept(kept, A.AlsParams(rank=rank))
         m = S.evaluate(validation, factors.users, factors.movies).first()
         return rank, int(m["n_scored"]), int(m["n_dropped"]), m["rmse"]
 
@@ -145,8 +145,7 @@ def compute_tuning(ratings: DataFrame, ranks=RANKS, parallelism: int = 1) -> Dat
             results = list(pool.map(measure, ranks))
     else:
         results = [measure(rank) for rank in ranks]
-    train.unpersist()
-    validation.unpersist()
+    kept.table.unpersist()
     best = choose_rank(results)
     rows = [(r, ns, nd, e, r == best) for r, ns, nd, e in results]
     return ratings.sparkSession.createDataFrame(rows, TUNING_SCHEMA)

@@ -131,3 +131,12 @@ def test_a_user_with_many_rows_stays_whole(spark, monkeypatch):
     got = _vectors(NE.solve_users(spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double"), movies, 2, 0.1), "user_id")
     want = _solve_users(rows, vectors, 0.1)
     assert set(got) == set(want) and all(np.allclose(got[u], want[u], rtol=1e-10) for u in want)
+
+
+def test_fits_of_several_ranks_share_the_dealt_ratings(spark):
+    _, _, df, _ = _tables(spark)
+    kept = A.RatingBlocks(df, 2, 0.1)
+    for rank in (2, 3):
+        shared, own = A.fit_kept(kept, A.AlsParams(rank=rank)), A.fit(df, A.AlsParams(rank=rank))
+        assert sorted(map(tuple, shared.users.collect())) == sorted(map(tuple, own.users.collect()))
+    kept.table.unpersist()
