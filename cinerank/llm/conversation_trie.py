@@ -79,7 +79,8 @@ def prefixes(turns: DataFrame, base_id: Column, head: Column, max_head: int, bas
     def composed(k: str, b: int, total: Column) -> Column:
         # Own turns move up by the turns that the base falls short of the head.
         shift = F.col("head") - F.col("kept")
-        factor = F.element_at(F.array(*[F.lit(pow(b, -s, PRIME)) for s in range(max_head + 1)]), (shift + 1).cast("int"))
+        inverse = pow(b, PRIME - 2, PRIME)
+        factor = F.element_at(F.array(*[F.lit(pow(inverse, s, PRIME)) for s in range(max_head + 1)]), (shift + 1).cast("int"))
         return (F.col(f"base_{k}") + factor.cast("long") * F.pmod(total - F.col(f"skip_{k}"), F.lit(PRIME))) % PRIME
 
     both = lambda a, b: a * (1 << 31) + b
