@@ -6,6 +6,7 @@ import pytest
 from cinerank.operators import scoring as S
 from cinerank.operators.topk import RankedCatalog, top_k_per_user, unrated_pairs
 from cinerank.plans.recommend import popular_lists, ranked_lists
+from cinerank.sources.publish import publish, read_published
 
 RATINGS = [(1, 1, 4.0), (1, 2, 3.0), (2, 1, 5.0), (2, 3, 2.0), (3, 1, 3.0), (3, 2, 4.0), (3, 3, 1.0), (3, 4, 5.0)]
 USERS = [(-1, [1.0, 2.0]), (1, [1.0, 1.0]), (2, [2.0, 1.0])]
@@ -113,3 +114,29 @@ def test_popular_lists_score_the_most_rated_movie_highest(spark):
     supported = spark.createDataFrame([(3, "a", 9), (4, "b", 9), (5, "c", 30), (6, "d", 2)], "movie_id bigint, title string, n_ratings bigint")
     got = [tuple(r) for r in popular_lists(train, supported).orderBy("user_id", "position").select("user_id", "movie_id", "prediction").collect()]
     assert got == [(1, 5, 4.0), (1, 4, 2.0), (1, 6, 1.0), (2, 5, 4.0), (2, 6, 1.0)]
+
+
+@pytest.mark.parametrize("max_broadcast_movies", [0, 1000])
+def test_arranged_lists_come_in_ranges_of_users(spark, max_broadcast_movies):
+    rng = np.random.default_rng(2)
+    frame = lambda ids, name: spark.createDataFrame([(int(i), [float(x) for x in rng.normal(size=3)]) for i in ids], f"{name} bigint, features array<double>")
+    users, movies = frame(rng.permutation(200), "user_id"), frame(range(40), "movie_id")
+    rated = users.selectExpr("user_id", "user_id % 40 as movie_id")
+    find = lambda arranged: top_k_per_user(users, movies, rated, 5, users_per_block=20, max_broadcast_movies=max_broadcast_movies, arranged=arranged)
+    parts = [p for p in find(True).rdd.glom().collect() if p]
+    rows = [tuple(r) for p in sorted(parts, key=lambda p: p[0]["user_id"]) for r in p]
+    assert len(parts) > 1 and rows == sorted(rows)
+    assert rows == sorted(tuple(r) for r in find(False).collect())
+
+
+def test_published_lists_move_once_per_user(spark, scratch):
+    _, users, movies = _frames(spark)
+    supported = movies.selectExpr("movie_id", "'t' as title", "30L as n_ratings")
+    rated = spark.createDataFrame([(1, 4)], "user_id bigint, movie_id bigint")
+    lists = ranked_lists(users, movies, supported, rated, 2, arranged=True)
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    # Nothing is dealt after the lists are made, which take many rows a user.
+    assert "Exchange hashpartitioning" not in plan.split("MapInArrow")[0] and "Exchange rangepartitioning" not in plan.split("MapInArrow")[0]
+    publish(lists, f"{scratch}/lists", arranged=True)
+    got = sorted(tuple(r) for r in read_published(spark, f"{scratch}/lists").select("user_id", "position", "movie_id").collect())
+    assert got == [(-1, 1, 4), (-1, 2, 1), (1, 1, 1), (1, 2, 3), (2, 1, 3), (2, 2, 4)]
