@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinerank.operators import scoring as S
 from cinerank.operators.topk import RankedCatalog, top_k_per_user, unrated_pairs
@@ -129,6 +130,18 @@ def test_arranged_lists_come_in_ranges_of_users(spark, max_broadcast_movies):
     assert rows == sorted(tuple(r) for r in find(False).collect())
 
 
+def test_a_catalog_too_large_to_broadcast_is_ranked_in_one_pass(spark):
+    values = lambda n: F.array(*[F.sin(F.col("id") * (n + j)) for j in range(3)])
+    users = spark.range(50).select(F.col("id").alias("user_id"), values(3).alias("features"))
+    movies = spark.range(30_000).select(F.col("id").alias("movie_id"), values(7).cast("array<float>").alias("features"))
+    rated = users.selectExpr("user_id", "user_id * 7 as movie_id")
+    lists = top_k_per_user(users, movies, rated, 5, max_broadcast_movies=0)
+    # A window would merge several lists a user, one for each part of the catalog.
+    assert "Window" not in lists._jdf.queryExecution().executedPlan().toString()
+    found = lambda df: sorted(tuple(r) for r in df.select("user_id", "position", "movie_id").collect())
+    assert found(lists) == found(top_k_per_user(users, movies, rated, 5))
+
+
 def test_published_lists_move_once_per_user(spark, scratch):
     _, users, movies = _frames(spark)
     supported = movies.selectExpr("movie_id", "'t' as title", "30L as n_ratings")
