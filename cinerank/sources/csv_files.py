@@ -52,7 +52,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_records(spark: SparkSession, path: str, header: bool) -> DataFrame:
+def filled_files(spark: SparkSession, path: str) -> list[str]:
+    """The files under ``path`` that are not empty, in the order of their names."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length")
+    return sorted(r["path"] for r in files.where(F.col("length") > 0).select("path").collect())
+
+
+def read_parts(spark: SparkSession, path: str, header: bool) -> DataFrame:
+    """The records of one file that is stored in parts, of which only the first can start with a header."""
+    files = filled_files(spark, path) if header else []
+    if not files:
+        return read_records(spark, path, False)
+    first = read_records(spark, files[0], True)
+    return first.unionByName(read_records(spark, files[1:], False)) if files[1:] else first
+
+
+def read_records(spark: SparkSession, path: str | list[str], header: bool) -> DataFrame:
     """Text files as one ``value`` row per line that is not blank, without each file's first one if ``header``.
 
     The CSV reader knows where a file starts, also when a large file is read in parts. A
@@ -101,11 +116,11 @@ def type_ratings_lines(data: DataFrame) -> DataFrame:
     )
 
 
-def ingest_ratings_csv(spark: SparkSession, path: str, out_dir: str, header: bool | None = None) -> DataFrame:
+def ingest_ratings_csv(spark: SparkSession, path: str, out_dir: str, header: bool | None = None, parts: bool = False) -> DataFrame:
     """Read ratings CSV files into the typed ratings table under ``out_dir``.
 
     ``header`` says whether each file starts with a header line; None drops header lines
-    by their text, wherever they occur.
+    by their text, wherever they occur. With ``parts``, the files are parts of a single one.
 
     One pass over the files writes both outputs as partitions of ``out_dir/lines``:
     ``status=valid`` holds the typed rows (raw line dropped) and ``status=rejected``
@@ -114,7 +129,7 @@ def ingest_ratings_csv(spark: SparkSession, path: str, out_dir: str, header: boo
     if header is None:
         parsed = parse_ratings_lines(read_lines(spark, path))
     else:
-        parsed = type_ratings_lines(read_records(spark, path, header))
+        parsed = type_ratings_lines((read_parts if parts else read_records)(spark, path, header))
     rejected = F.col("reason").isNotNull()
     out = parsed.select(
         F.when(rejected, F.col("line")).alias("line"),

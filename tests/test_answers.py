@@ -111,6 +111,20 @@ def test_import_accounts_for_every_record(spark, scratch, header):
     assert rejects == {"1,2,NaN,", "1,x,3,"}
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_a_ratings_file_in_parts_has_one_header(spark, scratch, header):
+    """Made-up parts of one file; only the first starts with the header record."""
+    os.makedirs(f"{scratch}/ratings.csv")
+    parts = ["", "userId,movieId,rating,timestamp\n" * header, "1,2,3.5,10\n", "2,2,5,\n3,2,9,\n"]
+    for i, text in enumerate(parts):
+        with open(f"{scratch}/ratings.csv/part-{i}.csv", "w") as f:
+            f.write(text)
+    with open(f"{scratch}/movies.csv", "w") as f:
+        f.write("movieId,title,genres\n" * header + "2,Two,Drama\n")
+    rows = {r["file"]: tuple(r)[2:] for r in import_dataset(spark, scratch, f"{scratch}/out", header, parts=True).collect()}
+    assert rows == {"ratings": (int(header), 2, 1), "movies": (int(header), 1, 0)}
+
+
 def test_import_without_valid_records_writes_every_table(spark, scratch):
     for name in ("ratings", "movies"):
         with open(f"{scratch}/{name}.csv", "w") as f:
